@@ -97,3 +97,20 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` inside a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+def input_signature(spark: SparkSession, path: str) -> str:
+    """Length and modification time of every file under ``path``.
+
+    Part of a job folder's key, so that a changed input never resumes from
+    work done on the old one.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listFiles(hpath, True)
+    parts = []
+    while files.hasNext():
+        st = files.next()
+        parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return ";".join(sorted(parts))

@@ -1,0 +1,55 @@
+"""HyperLogLog distinct counting with built-in expressions.
+
+Each value is hashed to 64 bits; the top ``p`` bits pick one of ``m = 2^p``
+registers and the position of the first set bit among the rest is the
+register's candidate rank.  A ``groupBy(register).max(rank)`` keeps at most
+``m`` rows per task and in total, whatever the input size, and the estimate
+(Flajolet, Fusy, Gandouet and Meunier, 2007) is one aggregate over them.
+Below 2.5 m the linear-counting estimate is used.  With p = 16 the relative
+standard error is about 0.4%.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def _leading_zeros(w: Column) -> Column:
+    # bin() prints a long without leading zeros (all 64 bits when negative).
+    return F.lit(64) - F.length(F.bin(w))
+
+
+def registers(df: DataFrame, col: str, p: int = 16) -> DataFrame:
+    """``register, rank``: the HyperLogLog registers of ``col`` (NULLs ignored)."""
+    h = F.xxhash64(F.col(col))
+    w = F.shiftleft(h, p)
+    rank = F.when(w == 0, F.lit(64 - p + 1)).otherwise(_leading_zeros(w) + 1)
+    return (df.filter(F.col(col).isNotNull())
+            .select(F.shiftrightunsigned(h, 64 - p).cast("int").alias("register"), rank.alias("rank"))
+            .groupBy("register").agg(F.max("rank").alias("rank")))
+
+
+def estimate(regs: DataFrame, p: int = 16) -> Column:
+    """Aggregate expression: the distinct-count estimate from a register table."""
+    m = float(1 << p)
+    alpha = 0.7213 / (1 + 1.079 / m)
+    filled = F.count(F.lit(1))
+    empty = F.lit(m) - filled
+    z = F.coalesce(F.sum(F.pow(F.lit(2.0), -F.col("rank"))), F.lit(0.0)) + empty
+    raw = F.lit(alpha * m * m) / z
+    return F.when((raw <= 2.5 * m) & (empty > 0), F.lit(m) * F.log(F.lit(m) / empty)).otherwise(raw)
+
+
+def approx_distinct(df: DataFrame, col: str, p: int = 16) -> DataFrame:
+    """One row, ``est``: estimated number of distinct non-NULL values of ``col``."""
+    if not 4 <= p <= 20:
+        raise ValueError("precision must be between 4 and 20")
+    return registers(df, col, p).agg(estimate(None, p).alias("est"))
+
+
+def relative_error(p: int = 16) -> float:
+    """Relative standard error of the raw estimate at precision ``p``."""
+    return 1.04 / math.sqrt(1 << p)

@@ -212,3 +212,28 @@ def zone_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return (daily.join(zones, "pu_location_id", "left")
             .select("pickup_date", "pu_location_id", "borough", "zone", "n_trips", "mean_fare",
                     "mean_tip_percent"))
+
+
+def upsert_trips(spark: SparkSession, trips: DataFrame, target: str) -> DataFrame:
+    """Merge trip records into ``target`` one arrival day at a time, in order.
+
+    Batches are the days of ``ingest_ts``; within a batch the last-arrived
+    record of a trip wins.  Committed days are skipped on a rerun.
+    """
+    from quarry.operators import upsert
+
+    days = [r[0] for r in trips.select(F.to_date("ingest_ts").alias("d")).distinct().orderBy("d").collect()]
+    for seq, day in enumerate(days):
+        batch = trips.filter(F.to_date("ingest_ts") == F.lit(day))
+        upsert.merge_batch(spark, target, batch, int(day.strftime("%Y%m%d")) if day else seq, "trip_id",
+                           F.col("ingest_ts"))
+    return upsert.read_table(spark, target, "trip_id", trips.schema).select(*trips.columns)
+
+
+def trips_dedup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trip table after merging every record by trip_id, in arrival order."""
+    from quarry.session import input_signature, job_folder, table_path
+
+    src = table_path(data_dir, "trips")
+    target = job_folder(spark, "trips_upsert", input_signature(spark, src))
+    return upsert_trips(spark, read_table(spark, data_dir, "trips"), target)

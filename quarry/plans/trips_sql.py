@@ -187,3 +187,6 @@ SELECT CAST(pickup_ts AS DATE) AS pickup_date, pu_location_id, any_value(z.borou
 FROM c LEFT JOIN z ON z.location_id = c.pu_location_id
 GROUP BY 1, 2
 """
+
+# One row per trip with all source columns (copies of a trip are identical).
+TRIPS_DEDUP_UPSERT_SQL = "SELECT DISTINCT * FROM trips"

@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.parsing import INTEGER_PATTERN, fields, is_blank, strip_chars
+from quarry.functions.parsing import fields, is_blank
+
+
+# A valid line: comma-separated base-10 integers, each with optional spaces
+# around it.  One regex per line keeps validation inside generated code.
+VALID_LINE = r"^ *-?[0-9]+ *(, *-?[0-9]+ *)*$"
+# A run of 19 or more digits may not fit in 64 bits; only such lines pay
+# for a per-field check.
+LONG_RUN = r"[0-9]{19}"
 
 
 def parse_basket_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -16,10 +24,12 @@ def parse_basket_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     basket's items are the distinct integers sorted ascending.  Anything else
     (a trailing comma, ``x12``) is invalid.
     """
-    f = F.transform(fields(F.col(line_col)), lambda x: strip_chars(x))
-    ok = F.forall(f, lambda x: x.rlike(INTEGER_PATTERN) & x.try_cast("long").isNotNull())
-    status = F.when(is_blank(F.col(line_col)), "blank").when(ok, "valid").otherwise("invalid")
-    items = F.array_sort(F.array_distinct(F.transform(f, lambda x: x.cast("long"))))
+    line = F.col(line_col)
+    f = fields(F.regexp_replace(line, " ", ""))
+    fits = F.forall(f, lambda x: x.try_cast("long").isNotNull())
+    ok = line.rlike(VALID_LINE) & (~line.rlike(LONG_RUN) | fits)
+    status = F.when(is_blank(line), "blank").when(ok, "valid").otherwise("invalid")
+    items = F.array_sort(F.array_distinct(f.cast("array<bigint>")))
     return (lines.withColumn("status", status)
             .withColumn("items", F.when(F.col("status") == "valid", items)))
 

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.baskets import with_chunk
+from quarry.session import checkpointed
 
 # Relative slack on chunk thresholds, so that chunking can never lose an
 # itemset that is frequent overall to floating-point rounding.
@@ -60,8 +61,8 @@ def mine(baskets: DataFrame, min_count, groups: Sequence[str] = (),
         level = counts.join(singles, "item", "left_semi")
     else:
         level = _threshold_filter(counts, groups, min_count)
-    level = level.checkpoint(eager=True)
-    if level.isEmpty():
+    level = level.persist()
+    if level.count() == 0:
         empty = level.select(*groups, F.array("item").alias("items"), "freq")
         return empty, (empty.select(*groups, F.lit(None).cast("long").alias("basket_id"), "items")
                        if keep_rows else None)
@@ -71,10 +72,10 @@ def mine(baskets: DataFrame, min_count, groups: Sequence[str] = (),
     projected = (occ.join(level.select(*groups, "item"), [*groups, "item"], "left_semi")
                  .groupBy(*groups, "basket_id")
                  .agg(F.array_sort(F.collect_list("item")).alias("fitems")))
-    rows = (projected.select(*groups, "basket_id", "fitems", F.posexplode("fitems").alias("p", "item"))
-            .select(*groups, "basket_id", F.array("item").alias("items"),
-                    F.slice("fitems", F.col("p") + 2, F.size("fitems")).alias("rest"))
-            .checkpoint(eager=True))
+    rows = checkpointed(
+        projected.select(*groups, "basket_id", "fitems", F.posexplode("fitems").alias("p", "item"))
+        .select(*groups, "basket_id", F.array("item").alias("items"),
+                F.slice("fitems", F.col("p") + 2, F.size("fitems")).alias("rest")))
     found = [level.select(*groups, F.array("item").alias("items"), "freq")]
     occurrences = [rows.select(*groups, "basket_id", "items")] if keep_rows else []
 
@@ -92,12 +93,13 @@ def mine(baskets: DataFrame, min_count, groups: Sequence[str] = (),
             level = counts.join(wanted, "items", "left_semi")
         else:
             level = _threshold_filter(counts, groups, min_count)
-        level = level.checkpoint(eager=True)
-        if level.isEmpty():
+        # Levels are small (one row per frequent itemset); persisting them is
+        # enough because each is derived from the checkpointed rows below.
+        level = level.persist()
+        if level.count() == 0:
             break
         found.append(level)
-        rows = ext.join(level.select(*groups, "items"), [*groups, "items"], "left_semi") \
-            .checkpoint(eager=True)
+        rows = checkpointed(ext.join(level.select(*groups, "items"), [*groups, "items"], "left_semi"))
         if keep_rows:
             occurrences.append(rows.select(*groups, "basket_id", "items"))
 
@@ -117,8 +119,14 @@ def support_threshold(n: int, s: float) -> float:
     return float(s) * float(n)
 
 
+def materialize(baskets: DataFrame) -> DataFrame:
+    """Checkpoint the baskets once: every level re-reads them, never re-parses."""
+    return checkpointed(baskets)
+
+
 def apriori(baskets: DataFrame, s: float) -> DataFrame:
     """Every itemset contained in at least ``s * n`` of the n baskets."""
+    baskets = materialize(baskets)
     n = baskets.count()
     return mine(baskets, support_threshold(n, s))[0]
 
@@ -163,9 +171,10 @@ def son(baskets: DataFrame, s: float, chunks: int = 4) -> DataFrame:
     SON is exact for any chunking, so the chunk count is lowered when the
     data are too few for ``chunks`` chunks to keep meaningful thresholds.
     """
+    baskets = materialize(baskets)
     n = baskets.count()
     chunks = safe_chunks(n, s, chunks)
-    cands = son_candidates(son_local(baskets, s, chunks)).checkpoint(eager=True)
+    cands = checkpointed(son_candidates(son_local(baskets, s, chunks)))
     counted, _ = itemset_support(baskets, cands)
     return counted.filter(F.col("freq") >= F.lit(support_threshold(n, s)))
 
@@ -198,6 +207,7 @@ def frequent_itemsets(baskets: DataFrame, s: float, method: str = "son", chunks:
 
 def by_group(baskets: DataFrame, group: str, s: float, min_count: int = 0) -> DataFrame:
     """Itemsets frequent within each group: count >= s*n_g and >= ``min_count``."""
+    baskets = materialize(baskets)
     thresholds = baskets.groupBy(group).agg(
         F.greatest(F.lit(float(s)) * F.count(F.lit(1)).cast("double"),
                    F.lit(float(min_count))).alias("min_count"))

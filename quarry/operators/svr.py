@@ -79,7 +79,7 @@ def complete_rows(df: DataFrame, features: Sequence[str], target: str | None) ->
 
 def fit(df: DataFrame, features: Sequence[str], target: str, cost: float = 1.0,
         epsilon: float = 0.1, gamma: float | None = None, landmarks: int = 256, seed: int = 42,
-        max_iter: int = 40, tol: float = 1e-6) -> SVRModel:
+        max_iter: int = 40, tol: float = 1e-3) -> SVRModel:
     """Fit ε-SVR with an RBF kernel; ``gamma`` defaults to 1 / number of features."""
     features = list(features)
     rows = complete_rows(df, features, target).select(*features, target).persist()
@@ -119,6 +119,7 @@ def _fit(rows, features, target, cost, epsilon, gamma, m, seed, max_iter, tol) -
             w = bw.value
             G = np.zeros((k, k))
             h = np.zeros(k)
+            loss = 0.0
             for pdf in batches:
                 x = (pdf[features].to_numpy(dtype=float) - mu) / s
                 y = (pdf[target].to_numpy(dtype=float) - yy) / yss
@@ -130,30 +131,35 @@ def _fit(rows, features, target, cost, epsilon, gamma, m, seed, max_iter, tol) -
                     h += z.T @ y
                     continue
                 r = y - z @ w
+                loss += float(np.maximum(np.abs(r) - epsilon, 0.0).sum())
                 a = 1.0 / (2.0 * np.maximum(np.abs(r - epsilon), WEIGHT_FLOOR))
                 b = 1.0 / (2.0 * np.maximum(np.abs(r + epsilon), WEIGHT_FLOOR))
                 G += z.T @ (z * (a + b)[:, None])
                 h += z.T @ (a * (y - epsilon) + b * (y + epsilon))
-            yield pd.DataFrame({"g": [G.ravel().tolist()], "h": [h.tolist()]})
+            yield pd.DataFrame({"g": [G.ravel().tolist()], "h": [h.tolist()], "loss": [loss]})
 
-        parts = rows.mapInPandas(run, "g array<double>, h array<double>").collect()
+        parts = rows.mapInPandas(run, "g array<double>, h array<double>, loss double").collect()
         bw.unpersist()
         G = sum(np.array(p["g"]).reshape(k, k) for p in parts)
         h = sum(np.array(p["h"]) for p in parts)
-        return G, h
+        return G, h, sum(p["loss"] for p in parts)
 
     reg = np.eye(k) / cost
     reg[-1, -1] = 0.0
-    G, h = partial_sums(None)
+    G, h, _ = partial_sums(None)
     w = np.linalg.solve(reg + G, h)
-    it = 0
+    best_w, best_obj, it = w, np.inf, 0
     for it in range(1, max_iter + 1):
-        G, h = partial_sums(w)
-        w_new = np.linalg.solve(reg + G, h)
-        done = np.linalg.norm(w_new - w) <= tol * max(1.0, np.linalg.norm(w))
-        w = w_new
-        if done:
+        # One pass gives the objective at w and the system for the next w.
+        G, h, loss = partial_sums(w)
+        obj = 0.5 * float(w[:-1] @ w[:-1]) + cost * loss
+        improved = best_obj - obj
+        if obj < best_obj:
+            best_w, best_obj = w, obj
+        if improved <= tol * obj:
             break
+        w = np.linalg.solve(reg + G, h)
+    w = best_w
     state.unpersist()
     model.weights = w
     model.iterations = it

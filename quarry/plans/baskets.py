@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import baskets as B
 from quarry.operators import itemsets as I
+from quarry.session import checkpointed
 from quarry.sources.tables import read_table
 
 DEFAULT_SUPPORT = 0.01
@@ -53,7 +54,8 @@ def son_candidates(spark: SparkSession, data_dir: str, s: float = DEFAULT_SUPPOR
 
 def _candidates(spark: SparkSession, data_dir: str, s: float) -> tuple[DataFrame, DataFrame]:
     baskets = valid_baskets(spark, data_dir).select("basket_id", "items")
-    return baskets, I.son_candidates(I.son_local(baskets, s)).checkpoint(eager=True)
+    baskets = I.materialize(baskets)
+    return baskets, checkpointed(I.son_candidates(I.son_local(baskets, s)))
 
 
 def itemset_support(spark: SparkSession, data_dir: str, s: float = DEFAULT_SUPPORT) -> DataFrame:

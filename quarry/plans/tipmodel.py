@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quarry.operators import sampling, stats, svr
 from quarry.operators import trips as T
 from quarry.plans import trips as trip_plans
+from quarry.session import checkpointed
 
 FEATURES = ["tip_amount", "payment_type", "fare_amount"]
 TARGET = "tip_percent"
@@ -35,8 +36,7 @@ def tip_percent_non_cash(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_rows(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Modelling rows with ``split`` and ``pos``, checkpointed to the shared folder."""
-    return sampling.train_test_split(modelling_rows(spark, data_dir), "trip_id", seed) \
-        .checkpoint(eager=True)
+    return checkpointed(sampling.train_test_split(modelling_rows(spark, data_dir), "trip_id", seed))
 
 
 def trip_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:

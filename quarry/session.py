@@ -114,3 +114,18 @@ def input_signature(spark: SparkSession, path: str) -> str:
         st = files.next()
         parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
     return ";".join(sorted(parts))
+
+
+def checkpointed(df):
+    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+
+    The rows are persisted first: writing a reliable checkpoint otherwise
+    recomputes the whole plan a second time.
+    """
+    from pyspark import StorageLevel
+
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

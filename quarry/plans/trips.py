@@ -237,3 +237,21 @@ def trips_dedup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     src = table_path(data_dir, "trips")
     target = job_folder(spark, "trips_upsert", input_signature(spark, src))
     return upsert_trips(spark, read_table(spark, data_dir, "trips"), target)
+
+
+def trip_removal_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct trip removed by full cleaning, with the stage and the reasons.
+
+    Stage ``rules`` lists every rule the trip breaks; stage ``fences`` lists
+    the columns outside their interquartile fences.  Together with
+    :func:`trips_clean` it covers every distinct trip exactly once.
+    """
+    typed = typed_trips(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    valid = T.drop_invalid(typed)
+    fences = fences_of(valid)
+    by_rule = T.invalid_only(typed).select("trip_id", F.lit("rules").alias("stage"),
+                                           T.broken_rules().alias("reasons"))
+    by_fence = (valid.select("trip_id", F.lit("fences").alias("stage"),
+                             T.outlier_columns(fences).alias("reasons"))
+                .filter(F.size("reasons") > 0))
+    return by_rule.unionByName(by_fence)

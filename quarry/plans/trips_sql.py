@@ -190,3 +190,9 @@ GROUP BY 1, 2
 
 # One row per trip with all source columns (copies of a trip are identical).
 TRIPS_DEDUP_UPSERT_SQL = "SELECT DISTINCT * FROM trips"
+
+TRIP_REMOVAL_REASONS_SQL = f"""
+SELECT trip_id, 'rules' AS stage, rules AS reasons FROM ({TRIP_QUARANTINE_SQL})
+UNION ALL
+SELECT trip_id, 'fences', columns FROM ({TRIP_OUTLIERS_SQL})
+"""

@@ -181,3 +181,11 @@ def nb_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = job_folder(spark, "nb_counts_stream", input_signature(spark, r_src), input_signature(spark, l_src))
     term_count_stream(spark, r_src, l_src, folder)
     return live_term_counts(spark, folder)
+
+
+def nb_class_lines_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label lines per class kept by the live term-count stream (the priors' numerators)."""
+    r_src, l_src = table_path(data_dir, "reviews"), table_path(data_dir, "review_labels")
+    folder = job_folder(spark, "nb_counts_stream", input_signature(spark, r_src), input_signature(spark, l_src))
+    term_count_stream(spark, r_src, l_src, folder)
+    return live_class_lines(spark, folder)

@@ -129,3 +129,11 @@ def trips_stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = job_folder(spark, "trips_stream_hourly", input_signature(spark, src))
     hourly_stream(spark, src, folder)
     return hourly_results(spark, folder)
+
+
+def trips_stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly windows of the trip stream whose on-time figures are final."""
+    src = table_path(data_dir, "trips")
+    folder = job_folder(spark, "trips_stream_hourly", input_signature(spark, src))
+    hourly_stream(spark, src, folder)
+    return closed_windows(spark, folder)

@@ -10,19 +10,15 @@ overflow rather than wrapping).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.parsing import fields, is_blank, is_long_text, strip_chars
+from quarry.functions.parsing import INTEGER_PATTERN
 
 # Characters stripped around each field of a matrix line.
 FIELD_PAD = " \t"
 
 
-def _field(n: int) -> Column:
-    return strip_chars(F.col("_f")[n], FIELD_PAD)
-
-
 def parse_matrix_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``i, j, v`` and ``reason`` to raw ``row,col,value`` lines.
 
@@ -30,16 +26,24 @@ def parse_matrix_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     each of the first three, with spaces and tabs stripped, is a 64-bit
     base-10 integer; later fields are ignored.  ``reason`` is NULL for a
     valid line, else ``blank``, ``too_few_fields`` or ``not_integer``.
+
+    The line is split once (at most four parts: three fields and the rest)
+    and the fields are trimmed without regular expressions; the parsed
+    values are kept as columns so no expression is evaluated twice.
     """
-    ints = [is_long_text(_field(n)) for n in range(3)]
-    reason = (F.when(is_blank(F.col(line_col), FIELD_PAD), "blank")
-              .when(F.size("_f") < 3, "too_few_fields")
-              .when(~(ints[0] & ints[1] & ints[2]), "not_integer"))
-    return (lines.withColumn("_f", fields(F.col(line_col)))
-            .withColumn("reason", reason)
-            .withColumns({name: F.when(F.col("reason").isNull(), _field(n).cast("long"))
-                          for n, name in enumerate(["i", "j", "v"])})
-            .drop("_f"))
+    line = F.col(line_col)
+    parts = F.split(line, ",", 4)
+    trimmed = lines.select("*", *[F.trim(F.get(parts, n), F.lit(FIELD_PAD)).alias(f"_s{n}") for n in range(3)],
+                           F.size(parts).alias("_n"))
+    values = trimmed.select("*", *[F.when(F.col(f"_s{n}").rlike(INTEGER_PATTERN),
+                                          F.col(f"_s{n}").try_cast("long")).alias(f"_v{n}") for n in range(3)])
+    reason = (F.when(line.isNull() | (F.trim(line, F.lit(FIELD_PAD)) == ""), "blank")
+              .when(F.col("_n") < 3, "too_few_fields")
+              .when(F.col("_v0").isNull() | F.col("_v1").isNull() | F.col("_v2").isNull(), "not_integer"))
+    out = values.withColumn("reason", reason)
+    return (out.withColumns({name: F.when(F.col("reason").isNull(), F.col(f"_v{n}"))
+                             for n, name in enumerate(["i", "j", "v"])})
+            .drop("_s0", "_s1", "_s2", "_n", "_v0", "_v1", "_v2"))
 
 
 def valid_cells(parsed: DataFrame) -> DataFrame:

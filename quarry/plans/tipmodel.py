@@ -92,9 +92,12 @@ def tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
     test = svr.predict(svr.complete_rows(split.filter(F.col("split") == "test"), FEATURES, TARGET), model)
     out = []
     for name, df in (("train", train), ("test", test)):
-        out.append(stats.r_squared(df, TARGET, "prediction")
-                   .select(F.lit(name).alias("split"), "n", "r2"))
-    return out[0].unionByName(out[1])
+        # R² takes two passes (mean, then squares); keep the predictions.
+        scored = df.select(TARGET, "prediction").persist()
+        row = stats.r_squared(scored, TARGET, "prediction").first()
+        scored.unpersist()
+        out.append((name, row["n"], row["r2"]))
+    return spark.createDataFrame(out, "split string, n bigint, r2 double")
 
 
 def tip_baseline_r2(spark: SparkSession, data_dir: str) -> DataFrame:

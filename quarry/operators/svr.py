@@ -79,7 +79,7 @@ def complete_rows(df: DataFrame, features: Sequence[str], target: str | None) ->
 
 def fit(df: DataFrame, features: Sequence[str], target: str, cost: float = 1.0,
         epsilon: float = 0.1, gamma: float | None = None, landmarks: int = 256, seed: int = 42,
-        max_iter: int = 40, tol: float = 1e-3) -> SVRModel:
+        max_iter: int = 40, tol: float = 1e-2) -> SVRModel:
     """Fit ε-SVR with an RBF kernel; ``gamma`` defaults to 1 / number of features."""
     features = list(features)
     rows = complete_rows(df, features, target).select(*features, target).persist()

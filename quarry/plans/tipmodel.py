@@ -36,7 +36,13 @@ def tip_percent_non_cash(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_rows(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Modelling rows with ``split`` and ``pos``, checkpointed to the shared folder."""
-    return checkpointed(sampling.train_test_split(modelling_rows(spark, data_dir), "trip_id", seed))
+    # The split counts the rows, counts them per bucket and numbers them:
+    # three passes over rows that took a cleaning pipeline to produce.
+    rows = modelling_rows(spark, data_dir).persist()
+    try:
+        return checkpointed(sampling.train_test_split(rows, "trip_id", seed))
+    finally:
+        rows.unpersist()
 
 
 def trip_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:

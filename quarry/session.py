@@ -36,17 +36,24 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-shared folder for intermediate tables and stream state.
 
     It is the session's checkpoint folder (``spark.checkpoint.dir`` or the
-    one given to ``SparkContext.setCheckpointDir``).  Jobs never fall back to
-    a machine-local folder: on a cluster that would lose state with the
-    executor that wrote it.
+    one given to ``SparkContext.setCheckpointDir``).  A session in local mode
+    without one gets a fresh folder under the system temporary folder, since
+    there every task runs on this machine.  On a cluster there is no such
+    fallback: a machine-local folder would lose state with the executor that
+    wrote it.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and sc.master.startswith("local"):
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="quarry-")
     if not root:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir (or call "
             "SparkContext.setCheckpointDir) to a folder every executor can reach")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -124,6 +131,7 @@ def checkpointed(df):
     """
     from pyspark import StorageLevel
 
+    shared_root(df.sparkSession)
     df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return df.checkpoint(eager=True)

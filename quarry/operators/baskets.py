@@ -58,3 +58,19 @@ def pairs(baskets: DataFrame) -> DataFrame:
     first = baskets.select("basket_id", "items", F.posexplode("items").alias("p", "item_a"))
     return first.select("basket_id", "item_a",
                         F.explode(F.slice("items", F.col("p") + 2, F.size("items"))).alias("item_b"))
+
+
+def subsets(baskets: DataFrame, k: int) -> DataFrame:
+    """Every k-item subset of each basket: ``basket_id, items`` (sorted).
+
+    Built in k rounds, each extending a subset by one later item of its
+    basket, so every subset appears once.  A basket of n items yields
+    C(n, k) rows: use small k, or let the frequent-itemset miner prune.
+    """
+    rows = baskets.select("basket_id", F.array().cast("array<bigint>").alias("items"),
+                          F.col("items").alias("rest"))
+    for _ in range(k):
+        rows = (rows.select("basket_id", "items", "rest", F.posexplode("rest").alias("p", "item"))
+                .select("basket_id", F.concat("items", F.array("item")).alias("items"),
+                        F.slice("rest", F.col("p") + 2, F.size("rest")).alias("rest")))
+    return rows.select("basket_id", "items")

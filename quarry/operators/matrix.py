@@ -87,12 +87,16 @@ def sum_cells(products: DataFrame) -> DataFrame:
     return products.groupBy("i", "j").agg(F.sum("v").alias("v"))
 
 
-def matmul(a: DataFrame, b: DataFrame, broadcast_b: bool = False) -> DataFrame:
+def matmul(a: DataFrame, b: DataFrame, broadcast_b: bool = False, hint: str | None = None) -> DataFrame:
     """Sparse product of two cell DataFrames ``(i, j, v)``.
 
     A cell exists when at least one pair of cells meets on the inner index,
-    even if its sum is 0; coordinates without a pair are absent.
+    even if its sum is 0; coordinates without a pair are absent.  ``hint``
+    (``merge``, ``shuffle_hash``) forces a join strategy when the caller
+    knows better than the planner; ``broadcast_b`` ships B to every task.
     """
+    if hint and not broadcast_b:
+        b = b.hint(hint)
     return sum_cells(partial_products(a, b, broadcast_b))
 
 

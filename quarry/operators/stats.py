@@ -103,6 +103,31 @@ def histogram(df: DataFrame, col: str, width: float | str | Decimal = "0.1") ->
                     F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("n")))
 
 
+def pretty_width(lo: float, hi: float, breaks: int) -> Decimal:
+    """A bin width of 1, 2 or 5 times a power of ten giving about ``breaks`` bins.
+
+    This is how a requested number of breaks becomes a readable width: the
+    raw width ``(hi - lo) / breaks`` is rounded to the nearest such value.
+    """
+    import math
+
+    span = float(hi) - float(lo)
+    if span <= 0 or breaks <= 0:
+        return Decimal(1)
+    raw = span / breaks
+    power = math.floor(math.log10(raw))
+    best = min((m * 10.0 ** power for m in (1, 2, 5, 10)), key=lambda w: abs(w - raw))
+    return Decimal(repr(best)).normalize()
+
+
+def histogram_breaks(df: DataFrame, col: str, breaks: int) -> DataFrame:
+    """:func:`histogram` with the width chosen from a number of breaks."""
+    b = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
+    if b["lo"] is None:
+        return histogram(df, col, 1)
+    return histogram(df, col, pretty_width(b["lo"], b["hi"], breaks))
+
+
 def group_stats(df: DataFrame, by: str, col: str) -> DataFrame:
     """Row count, mean and exact median of ``col`` per non-NULL ``by`` value."""
     return (df.filter(F.col(by).isNotNull()).groupBy(by)

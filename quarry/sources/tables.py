@@ -84,3 +84,29 @@ SCHEMAS = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def read_trips_csv(spark: SparkSession, path: str, rename: dict | None = None) -> DataFrame:
+    """Read a trip CSV with a header into the declared trip schema.
+
+    ``rename`` maps the file's column names to ours (for example
+    ``{"lpep_pickup_datetime": "pickup_ts", "Tip_amount": "tip_amount"}``).
+    Fields are read as text and cast to the declared types; columns of the
+    schema that the file lacks are NULL, and extra file columns are dropped.
+    """
+    from pyspark.sql import functions as F
+
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    for src, dst in (rename or {}).items():
+        if src in raw.columns:
+            raw = raw.withColumnRenamed(src, dst)
+    cols = []
+    for field in TRIPS.fields:
+        if field.name in raw.columns:
+            col = F.col(field.name)
+            if field.dataType == T.TimestampNTZType():
+                col = F.to_timestamp_ntz(F.trim(col))
+            cols.append(col.try_cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return raw.select(*cols)

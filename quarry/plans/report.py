@@ -50,6 +50,23 @@ def taxi_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
                  .select(F.inline(F.array(*[F.struct(F.lit("histogram").alias("section"),
                                                      F.lit(m).alias("metric"), F.col(m).alias("value"))
                                             for m in ("bins", "largest_bin", "rows")]))))
+    # Histograms at about 500, 1,000 and 5,000 breaks, widths rounded to 1, 2 or 5 x 10^k.
+    lo_hi = clean.agg(F.min("trip_distance").alias("lo"), F.max("trip_distance").alias("hi")).first()
+    for breaks in (500, 1000, 5000):
+        if lo_hi["lo"] is None:
+            break
+        width = stats.pretty_width(lo_hi["lo"], lo_hi["hi"], breaks)
+        h = stats.histogram(clean, "trip_distance", width)
+        parts.append(h.agg(F.count(F.lit(1)).cast("double").alias("bins"),
+                           F.max("n").cast("double").alias("largest_bin"))
+                     .select(F.inline(F.array(
+                         F.struct(F.lit("histogram").alias("section"), F.lit(f"breaks{breaks}.width").alias("metric"),
+                                  F.lit(float(width)).alias("value")),
+                         F.struct(F.lit("histogram").alias("section"), F.lit(f"breaks{breaks}.bins").alias("metric"),
+                                  F.col("bins").alias("value")),
+                         F.struct(F.lit("histogram").alias("section"),
+                                  F.lit(f"breaks{breaks}.largest_bin").alias("metric"),
+                                  F.col("largest_bin").alias("value"))))))
     hourly = stats.group_stats(clean, "hour_of_day", "trip_distance")
     parts.append(_long(hourly, "hourly", "hour_of_day", ["n", "mean_trip_distance", "median_trip_distance"]))
     profile = trip_plans.profile_of(T.airport_trips(clean))

@@ -20,10 +20,18 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import REVIEW_STOP_WORDS, tokens
 
-# Heads, their classes, and the class a raw label must equal exactly to be
-# the head's marked class; anything else (case, spaces, NULL) is the other.
+# Heads and their two classes: (marked, other).  A raw label is the marked
+# class only when it equals it exactly; anything else (case, spaces, NULL) is
+# the other class, which also wins ties when scoring.
 HEADS = {"veracity": ("deceptive", "truthful"), "sentiment": ("negative", "positive")}
-CLASSES = [(h, c) for h, cs in HEADS.items() for c in cs]
+
+
+def classes(heads: dict = HEADS) -> list[tuple[str, str]]:
+    """(head, class) pairs in head order, marked class first."""
+    return [(h, c) for h, cs in heads.items() for c in cs]
+
+
+CLASSES = classes()
 
 
 def binarize(raw: Column, marked: str, other: str) -> Column:
@@ -31,9 +39,9 @@ def binarize(raw: Column, marked: str, other: str) -> Column:
     return F.when(raw == F.lit(marked), F.lit(marked)).otherwise(F.lit(other))
 
 
-def binarize_labels(labels: DataFrame) -> DataFrame:
-    """Map raw veracity and sentiment strings onto the two binary labels."""
-    return labels.withColumns({h: binarize(F.col(h), *cs) for h, cs in HEADS.items()})
+def binarize_labels(labels: DataFrame, heads: dict = HEADS) -> DataFrame:
+    """Map each head's raw label strings onto its two classes."""
+    return labels.withColumns({h: binarize(F.col(h), *cs) for h, cs in heads.items()})
 
 
 def keep_last(df: DataFrame, key: str, order: str) -> DataFrame:
@@ -47,16 +55,16 @@ def keep_last(df: DataFrame, key: str, order: str) -> DataFrame:
             .select(key, *[F.col(f"_last.{c}").alias(c) for c in others]))
 
 
-def class_priors(label_lines: DataFrame) -> DataFrame:
+def class_priors(label_lines: DataFrame, heads: dict = HEADS) -> DataFrame:
     """``head, label, prior``: share of label lines in each class, unsmoothed.
 
     Every line counts, repeated ids included.  All four rows appear, with
     prior 0 for an empty class.
     """
     agg = label_lines.agg(F.count(F.lit(1)).alias("_n"),
-                          *[F.count_if(F.col(h) == c).alias(f"{h}__{c}") for h, c in CLASSES])
+                          *[F.count_if(F.col(h) == c).alias(f"{h}__{c}") for h, c in classes(heads)])
     rows = [F.struct(F.lit(h).alias("head"), F.lit(c).alias("label"),
-                     (F.col(f"{h}__{c}") / F.col("_n")).alias("prior")) for h, c in CLASSES]
+                     (F.col(f"{h}__{c}") / F.col("_n")).alias("prior")) for h, c in classes(heads)]
     return agg.select(F.inline(F.array(*rows)))
 
 
@@ -75,29 +83,31 @@ def token_rows(docs: DataFrame, keep: Iterable[str], lowercase: bool,
     return out
 
 
-def vocabulary_counts(training: DataFrame, stop_words: Iterable[str] = REVIEW_STOP_WORDS) -> DataFrame:
+def vocabulary_counts(training: DataFrame, stop_words: Iterable[str] = REVIEW_STOP_WORDS,
+                      heads: dict = HEADS) -> DataFrame:
     """``token, n_<class>...``: occurrences of each lower-cased training token per class.
 
     ``training`` has ``text`` and the binarized heads.  One aggregation keyed
     by token fills all four counters.
     """
-    occ = token_rows(training, list(HEADS), lowercase=True, stop_words=stop_words)
+    occ = token_rows(training, list(heads), lowercase=True, stop_words=stop_words)
     return occ.groupBy("token").agg(
-        *[F.count_if(F.col(h) == c).alias(f"n_{c}") for h, c in CLASSES])
+        *[F.count_if(F.col(h) == c).alias(f"n_{c}") for h, c in classes(heads)])
 
 
-def term_counts(vocab: DataFrame) -> DataFrame:
+def term_counts(vocab: DataFrame, heads: dict = HEADS) -> DataFrame:
     """Long form of :func:`vocabulary_counts`: ``head, label, token, n`` with n >= 1."""
     rows = [F.struct(F.lit(h).alias("head"), F.lit(c).alias("label"), F.col("token"),
-                     F.col(f"n_{c}").alias("n")) for h, c in CLASSES]
+                     F.col(f"n_{c}").alias("n")) for h, c in classes(heads)]
     return vocab.select(F.inline(F.array(*rows))).filter(F.col("n") >= 1)
 
 
-def class_totals(vocab: DataFrame) -> dict:
-    """Token total per class and vocabulary size V: five numbers, one pass."""
+def class_totals(vocab: DataFrame, heads: dict = HEADS) -> dict:
+    """Token total per class and vocabulary size V, in one pass."""
+    cls = classes(heads)
     row = vocab.agg(F.count(F.lit(1)).alias("V"),
-                    *[F.coalesce(F.sum(f"n_{c}"), F.lit(0)).alias(c) for _, c in CLASSES]).first()
-    return {"V": int(row["V"]), **{c: int(row[c]) for _, c in CLASSES}}
+                    *[F.coalesce(F.sum(f"n_{c}"), F.lit(0)).alias(c) for _, c in cls]).first()
+    return {"V": int(row["V"]), **{c: int(row[c]) for _, c in cls}}
 
 
 @dataclass
@@ -110,20 +120,26 @@ class NaiveBayesModel:
 
     priors: dict
     likelihoods: DataFrame
+    heads: dict = None
+
+    def __post_init__(self):
+        if self.heads is None:
+            self.heads = HEADS
 
     def long(self) -> DataFrame:
         """``head, label, token, log2_p`` for every class and vocabulary token."""
         rows = [F.struct(F.lit(h).alias("head"), F.lit(c).alias("label"), F.col("token"),
-                         F.col(f"lp_{c}").alias("log2_p")) for h, c in CLASSES]
+                         F.col(f"lp_{c}").alias("log2_p")) for h, c in classes(self.heads)]
         return self.likelihoods.select(F.inline(F.array(*rows)))
 
 
-def smoothed_likelihoods(vocab: DataFrame, totals: dict, alpha: float = 1.0) -> DataFrame:
+def smoothed_likelihoods(vocab: DataFrame, totals: dict, alpha: float = 1.0,
+                         heads: dict = HEADS) -> DataFrame:
     """``log2(n + alpha) - log2(N + alpha * V)`` for every token and class, zeros included."""
     V = totals["V"]
     return vocab.select("token", *[
         (F.log2(F.col(f"n_{c}") + F.lit(alpha)) - F.lit(math.log2(totals[c] + alpha * V))).alias(f"lp_{c}")
-        for _, c in CLASSES])
+        for _, c in classes(heads)])
 
 
 def priors_dict(priors: DataFrame) -> dict:
@@ -132,13 +148,17 @@ def priors_dict(priors: DataFrame) -> dict:
 
 
 def train(training: DataFrame, prior_lines: DataFrame,
-          stop_words: Iterable[str] = REVIEW_STOP_WORDS, alpha: float = 1.0) -> NaiveBayesModel:
-    """Fit both heads.  ``training``: text plus binarized heads, one row per document;
-    ``prior_lines``: the binarized label lines the priors count."""
-    vocab = vocabulary_counts(training, stop_words)
-    totals = class_totals(vocab)
-    return NaiveBayesModel(priors_dict(class_priors(prior_lines)),
-                           smoothed_likelihoods(vocab, totals, alpha))
+          stop_words: Iterable[str] = REVIEW_STOP_WORDS, alpha: float = 1.0,
+          heads: dict = HEADS) -> NaiveBayesModel:
+    """Fit every head from one tokenization.
+
+    ``training``: text plus binarized heads, one row per document;
+    ``prior_lines``: the binarized label lines the priors count.
+    """
+    vocab = vocabulary_counts(training, stop_words, heads)
+    totals = class_totals(vocab, heads)
+    return NaiveBayesModel(priors_dict(class_priors(prior_lines, heads)),
+                           smoothed_likelihoods(vocab, totals, alpha, heads), heads)
 
 
 def _log2_prior(p: float | None) -> Column:
@@ -154,12 +174,13 @@ def scores_wide(docs: DataFrame, model: NaiveBayesModel, key: str = "review_id",
     """
     counted = (token_rows(docs, [key], lowercase=lowercase)
                .groupBy(key, "token").agg(F.count(F.lit(1)).alias("_c")))
+    cls = classes(model.heads)
     sums = (counted.join(model.likelihoods, "token")
             .groupBy(key).agg(*[F.sum(F.col("_c") * F.col(f"lp_{c}")).alias(f"_sum_{c}")
-                               for _, c in CLASSES]))
+                               for _, c in cls]))
     return (docs.select(key).join(sums, key, "left")
             .select(key, *[(_log2_prior(model.priors.get(c)) + F.coalesce(F.col(f"_sum_{c}"), F.lit(0.0)))
-                           .alias(f"s_{c}") for _, c in CLASSES]))
+                           .alias(f"s_{c}") for _, c in cls]))
 
 
 def _pick(first: str, second: str) -> Column:
@@ -168,20 +189,21 @@ def _pick(first: str, second: str) -> Column:
     return F.when(wins, F.lit(first)).otherwise(F.lit(second))
 
 
-def decide(wide: DataFrame, key: str = "review_id") -> DataFrame:
+def decide(wide: DataFrame, key: str = "review_id", heads: dict = HEADS) -> DataFrame:
     """The label per head: the marked class only when its score, rounded to 9
-    decimals, is strictly higher (ties go to truthful and positive)."""
-    return wide.select(key, *[_pick(*cs).alias(h) for h, cs in HEADS.items()])
+    decimals, is strictly higher; ties go to the other class (by default
+    truthful and positive)."""
+    return wide.select(key, *[_pick(*cs).alias(h) for h, cs in heads.items()])
 
 
-def scores_long(wide: DataFrame, key: str = "review_id") -> DataFrame:
-    """``key, head, label, score``: four rows per document."""
+def scores_long(wide: DataFrame, key: str = "review_id", heads: dict = HEADS) -> DataFrame:
+    """``key, head, label, score``: one row per document and class."""
     rows = [F.struct(F.lit(h).alias("head"), F.lit(c).alias("label"), F.col(f"s_{c}").alias("score"))
-            for h, c in CLASSES]
+            for h, c in classes(heads)]
     return wide.select(key, F.inline(F.array(*rows)))
 
 
 def classify(docs: DataFrame, model: NaiveBayesModel, key: str = "review_id",
              lowercase: bool = False) -> DataFrame:
-    """Label every document of ``docs`` (``key, text``) on both heads."""
-    return decide(scores_wide(docs, model, key, lowercase), key)
+    """Label every document of ``docs`` (``key, text``) on every head of the model."""
+    return decide(scores_wide(docs, model, key, lowercase), key, model.heads)

@@ -158,3 +158,17 @@ def test_top_tokens(spark, sf001):
                         key=lambda x: (-x[0], x[1].encode("utf-8")))[:5]
         got = sorted([(r["rank"], r["n"], r["token"]) for r in top if r["head"] == h and r["label"] == c])
         assert [(n, t) for _, n, t in got] == expect
+
+
+def test_other_heads_and_tie_winners(spark):
+    # Made-up two-document corpus with a single head whose tie goes to "ham".
+    heads = {"kind": ("spam", "ham")}
+    train = spark.createDataFrame([("a", "buy now", "spam"), ("b", "hello friend", "x")],
+                                  "review_id string, text string, kind string")
+    lines = NB.binarize_labels(train, heads)
+    model = NB.train(lines, lines, stop_words=[], heads=heads)
+    docs = spark.createDataFrame([("p", "buy buy"), ("q", "friend"), ("r", "unseen")],
+                                 "review_id string, text string")
+    got = {r["review_id"]: r["kind"] for r in NB.classify(docs, model).collect()}
+    assert got == {"p": "spam", "q": "ham", "r": "ham"}
+    assert NB.scores_long(NB.scores_wide(docs, model), heads=heads).count() == 6

@@ -111,15 +111,20 @@ def _delta_function(stop_words):
             text_line, text, label_line, ver, sen = -1, None, -1, None, None
         before = (text, ver, sen) if text_line >= 0 and label_line >= 0 else None
         out = []
-        for pdf in batches:
-            for row in pdf.sort_values("line_no").itertuples(index=False):
-                if row.kind == "review" and row.line_no > text_line:
-                    text_line, text = int(row.line_no), row.text
-                elif row.kind == "label":
-                    # Every label line counts toward the priors.
-                    out.append((None, row.veracity, row.sentiment, 1))
-                    if row.line_no > label_line:
-                        label_line, ver, sen = int(row.line_no), row.veracity, row.sentiment
+        pdf = pd.concat(list(batches), ignore_index=True)
+        reviews = pdf[pdf["kind"] == "review"]
+        labels = pdf[pdf["kind"] == "label"]
+        if len(reviews):
+            last = reviews.loc[reviews["line_no"].idxmax()]
+            if last["line_no"] > text_line:
+                text_line, text = int(last["line_no"]), last["text"]
+        if len(labels):
+            # Every label line counts toward the priors.
+            per_class = labels.groupby(["veracity", "sentiment"]).size()
+            out += [(None, v, s_, int(n)) for (v, s_), n in per_class.items()]
+            last = labels.loc[labels["line_no"].idxmax()]
+            if last["line_no"] > label_line:
+                label_line, ver, sen = int(last["line_no"]), last["veracity"], last["sentiment"]
         after = (text, ver, sen) if text_line >= 0 and label_line >= 0 else None
         if before != after:
             if before is not None:

@@ -33,3 +33,7 @@ TOP_PRODUCTS_SQL = f"""WITH {_PARSED},
   c AS (SELECT item, count(*) AS n FROM o GROUP BY item)
 SELECT CAST(row_number() OVER (ORDER BY n DESC, item) AS INTEGER) AS rank, item, n
 FROM c ORDER BY n DESC, item LIMIT 20"""
+
+BASKET_STREAM_PRODUCT_COUNTS_SQL = f"""WITH {_PARSED},
+  o AS (SELECT unnest(items) AS item FROM v)
+SELECT item, count(*) AS n FROM o GROUP BY item"""

@@ -77,17 +77,66 @@ VOCABULARY_STATS_SQL = f"WITH {_TRAIN} SELECT * FROM vs"
 
 NB_TRAIN_SQL = f"WITH {_TRAIN} SELECT * FROM lp"
 
-_SCORES = f"""{_TRAIN},
+def _scores(docs: str, lower: bool = False) -> str:
+    """Scores of the documents selected by ``docs`` (columns review_id, text)."""
+    token = _unicode_lower("t") if lower else "t"
+    return f"""{_TRAIN},
   pri AS ({CLASS_PRIORS_SQL.replace("WITH " + _LINES, "").strip()}),
-  unl AS (SELECT * FROM cur WHERE review_id NOT IN (SELECT review_id FROM review_labels)),
-  occ AS (SELECT review_id, unnest(regexp_extract_all(coalesce(text, ''), '[\\p{{L}}\\p{{N}}_]+')) AS token
-          FROM unl),
+  unl AS ({docs}),
+  occ0 AS (SELECT review_id, unnest(regexp_extract_all(coalesce(text, ''), '[\\p{{L}}\\p{{N}}_]+')) AS t
+           FROM unl),
+  occ AS (SELECT review_id, {token} AS token FROM occ0),
   occ_n AS (SELECT review_id, token, count(*) AS c FROM occ GROUP BY 1, 2),
   sums AS (SELECT o.review_id, lp.head, lp.label, sum(o.c * lp.log2_p) AS s
            FROM occ_n o JOIN lp ON lp.token = o.token GROUP BY 1, 2, 3),
   sc AS (SELECT unl.review_id, pri.head, pri.label,
                 CASE WHEN pri.prior > 0 THEN log2(pri.prior) END + coalesce(sums.s, 0) AS score
          FROM unl CROSS JOIN pri
-         LEFT JOIN sums ON sums.review_id = unl.review_id AND sums.head = pri.head AND sums.label = pri.label)"""
+         LEFT JOIN sums ON sums.review_id = unl.review_id AND sums.head = pri.head AND sums.label = pri.label),
+  wide AS (SELECT review_id,
+                  round(max(CASE WHEN label = 'deceptive' THEN score END), 9) AS d,
+                  round(max(CASE WHEN label = 'truthful' THEN score END), 9) AS t,
+                  round(max(CASE WHEN label = 'negative' THEN score END), 9) AS n,
+                  round(max(CASE WHEN label = 'positive' THEN score END), 9) AS p
+           FROM sc GROUP BY review_id),
+  pred AS (SELECT review_id,
+                  CASE WHEN d > t OR (t IS NULL AND d IS NOT NULL) THEN 'deceptive' ELSE 'truthful' END AS veracity,
+                  CASE WHEN n > p OR (p IS NULL AND n IS NOT NULL) THEN 'negative' ELSE 'positive' END AS sentiment
+           FROM wide)"""
+
+
+_UNLABELLED = "SELECT * FROM cur WHERE review_id NOT IN (SELECT review_id FROM review_labels)"
+_SCORES = _scores(_UNLABELLED)
 
 NB_SCORES_SQL = f"WITH {_SCORES} SELECT * FROM sc"
+
+NB_CLASSIFY_SQL = f"WITH {_SCORES} SELECT review_id, veracity, sentiment FROM pred"
+
+NB_CLASSIFY_LOWERCASE_SQL = f"WITH {_scores(_UNLABELLED, lower=True)} SELECT review_id, veracity, sentiment FROM pred"
+
+HOTEL_REVIEW_SENTIMENT_SQL = f"""WITH {_scores("SELECT * FROM cur")}
+SELECT cur.hotel_id, count(*) AS n_reviews, count_if(pred.sentiment = 'negative') AS n_negative,
+       count_if(pred.veracity = 'deceptive') AS n_deceptive
+FROM cur JOIN pred USING (review_id) GROUP BY cur.hotel_id"""
+
+NB_MODEL_FILE_SQL = f"""WITH {_TRAIN},
+  pri AS ({CLASS_PRIORS_SQL.replace("WITH " + _LINES, "").strip()})
+SELECT NULL AS token,
+       (SELECT prior FROM pri WHERE label = 'deceptive') AS p_deceptive,
+       (SELECT prior FROM pri WHERE label = 'truthful') AS p_truthful,
+       (SELECT prior FROM pri WHERE label = 'negative') AS p_negative,
+       (SELECT prior FROM pri WHERE label = 'positive') AS p_positive
+UNION ALL
+SELECT token, max(CASE WHEN label = 'deceptive' THEN log2_p END), max(CASE WHEN label = 'truthful' THEN log2_p END),
+       max(CASE WHEN label = 'negative' THEN log2_p END), max(CASE WHEN label = 'positive' THEN log2_p END)
+FROM lp GROUP BY token"""
+
+TOP_TOKENS_BY_CLASS_SQL = f"""WITH {_TRAIN}
+SELECT head, label, CAST(rank AS INTEGER) AS rank, token, n FROM (
+  SELECT head, label, token, n, row_number() OVER (PARTITION BY head, label ORDER BY n DESC, token) AS rank
+  FROM tc) WHERE rank <= 20"""
+
+NB_CLASS_LINES_STREAM_SQL = f"""WITH {_LINES}
+SELECT 'veracity' AS head, veracity AS label, count(*) AS lines FROM lab GROUP BY veracity
+UNION ALL
+SELECT 'sentiment', sentiment, count(*) FROM lab GROUP BY sentiment"""

@@ -196,3 +196,18 @@ SELECT trip_id, 'rules' AS stage, rules AS reasons FROM ({TRIP_QUARANTINE_SQL})
 UNION ALL
 SELECT trip_id, 'fences', columns FROM ({TRIP_OUTLIERS_SQL})
 """
+
+# Hourly windows of distinct trips; a trip is late when it arrives more than two
+# hours after its pickup hour ends.
+_HOURLY = """
+  d AS (SELECT DISTINCT trip_id, pickup_ts, ingest_ts, trip_distance FROM trips WHERE pickup_ts IS NOT NULL),
+  w AS (SELECT date_trunc('hour', pickup_ts) AS window_start, trip_distance,
+               coalesce(ingest_ts > date_trunc('hour', pickup_ts) + INTERVAL 3 HOUR, false) AS late FROM d),
+  h AS (SELECT window_start, count_if(NOT late) AS n,
+               avg(CASE WHEN NOT late THEN trip_distance END) AS mean_distance, count_if(late) AS n_late
+        FROM w GROUP BY window_start)"""
+
+TRIPS_STREAM_HOURLY_COUNTS_SQL = f"WITH {_HOURLY} SELECT * FROM h"
+
+TRIPS_STREAM_CLOSED_WINDOWS_SQL = f"""WITH {_HOURLY}
+SELECT * FROM h WHERE window_start + INTERVAL 3 HOUR < (SELECT max(ingest_ts) FROM trips)"""

@@ -172,3 +172,19 @@ def test_other_heads_and_tie_winners(spark):
     got = {r["review_id"]: r["kind"] for r in NB.classify(docs, model).collect()}
     assert got == {"p": "spam", "q": "ham", "r": "ham"}
     assert NB.scores_long(NB.scores_wide(docs, model), heads=heads).count() == 6
+
+
+MORE_SQL = [
+    (P.nb_classify, S.NB_CLASSIFY_SQL),
+    (P.nb_classify_lowercase, S.NB_CLASSIFY_LOWERCASE_SQL),
+    (P.hotel_review_sentiment, S.HOTEL_REVIEW_SENTIMENT_SQL),
+    (P.nb_model_file, S.NB_MODEL_FILE_SQL),
+    (P.top_tokens_by_class, S.TOP_TOKENS_BY_CLASS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MORE_SQL, ids=[c[0].__name__ for c in MORE_SQL])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_more_review_jobs_match_sql(spark, request, which, job, sql):
+    data_dir = request.getfixturevalue(which)
+    assert_same(job(spark, data_dir), data_dir, sql)

@@ -50,9 +50,11 @@ UNION ALL SELECT 'sentiment', 'negative', count_if(sentiment = 'negative') / cou
 UNION ALL SELECT 'sentiment', 'positive', count_if(sentiment = 'positive') / count(*) FROM lab"""
 
 # Training tokens: lower-cased tokens of labelled current texts, stop words removed.
-_TRAIN = f"""{_CURRENT}, {_LINES}, {_LATEST},
+def _train(keep: str = "true") -> str:
+    """Training CTEs over the labelled current reviews satisfying ``keep``."""
+    return f"""{_CURRENT}, {_LINES}, {_LATEST},
   tr AS (SELECT cur.review_id, cur.text, last_lab.veracity, last_lab.sentiment
-         FROM cur JOIN last_lab USING (review_id)),
+         FROM cur JOIN last_lab USING (review_id) WHERE {keep}),
   raw AS (SELECT veracity, sentiment,
                  unnest(regexp_extract_all(coalesce(text, ''), '[\\p{{L}}\\p{{N}}_]+')) AS t FROM tr),
   tok AS (SELECT veracity, sentiment, {_unicode_lower("t")} AS token FROM raw),
@@ -71,17 +73,21 @@ _TRAIN = f"""{_CURRENT}, {_LINES}, {_LATEST},
          FROM vs CROSS JOIN voc
          LEFT JOIN tc ON tc.head = vs.head AND tc.label = vs.label AND tc.token = voc.token)"""
 
+
+_TRAIN = _train()
+
 TERM_COUNTS_SQL = f"WITH {_TRAIN} SELECT head, label, token, n FROM tc"
 
 VOCABULARY_STATS_SQL = f"WITH {_TRAIN} SELECT * FROM vs"
 
 NB_TRAIN_SQL = f"WITH {_TRAIN} SELECT * FROM lp"
 
-def _scores(docs: str, lower: bool = False) -> str:
+def _scores(docs: str, lower: bool = False, train: str | None = None, prior_lines: str = "lab") -> str:
     """Scores of the documents selected by ``docs`` (columns review_id, text)."""
     token = _unicode_lower("t") if lower else "t"
-    return f"""{_TRAIN},
-  pri AS ({CLASS_PRIORS_SQL.replace("WITH " + _LINES, "").strip()}),
+    priors = CLASS_PRIORS_SQL.replace("WITH " + _LINES, "").strip().replace("FROM lab", f"FROM {prior_lines}")
+    return f"""{train or _TRAIN},
+  pri AS ({priors}),
   unl AS ({docs}),
   occ0 AS (SELECT review_id, unnest(regexp_extract_all(coalesce(text, ''), '[\\p{{L}}\\p{{N}}_]+')) AS t
            FROM unl),
@@ -140,3 +146,17 @@ NB_CLASS_LINES_STREAM_SQL = f"""WITH {_LINES}
 SELECT 'veracity' AS head, veracity AS label, count(*) AS lines FROM lab GROUP BY veracity
 UNION ALL
 SELECT 'sentiment', sentiment, count(*) FROM lab GROUP BY sentiment"""
+
+# Hold-out: reviews whose current line_no is divisible by 5 are scored by a model
+# trained on the other labelled reviews and the label lines of those reviews.
+NB_HOLDOUT_ACCURACY_SQL = f"""WITH {_scores(
+    "SELECT cur.review_id, cur.text FROM cur JOIN last_lab USING (review_id) WHERE cur.line_no % 5 = 0",
+    train=_train("cur.line_no % 5 <> 0"),
+    prior_lines="(SELECT * FROM lab WHERE review_id IN (SELECT review_id FROM tr))")},
+  truth AS (SELECT cur.review_id, last_lab.veracity AS tv, last_lab.sentiment AS ts
+            FROM cur JOIN last_lab USING (review_id) WHERE cur.line_no % 5 = 0),
+  j AS (SELECT pred.*, truth.tv, truth.ts FROM pred JOIN truth USING (review_id))
+SELECT 'veracity' AS head, count(*) AS n_test, count_if(veracity = tv) AS n_correct,
+       count_if(veracity = tv) / count(*) AS accuracy FROM j
+UNION ALL
+SELECT 'sentiment', count(*), count_if(sentiment = ts), count_if(sentiment = ts) / count(*) FROM j"""

@@ -188,3 +188,9 @@ MORE_SQL = [
 def test_more_review_jobs_match_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(job(spark, data_dir), data_dir, sql)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_holdout_accuracy_matches_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    assert_same(P.nb_holdout_accuracy(spark, data_dir), data_dir, S.NB_HOLDOUT_ACCURACY_SQL)

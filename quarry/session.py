@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -83,11 +82,6 @@ def job_folder(spark: SparkSession, job: str, *key_parts: object) -> str:
     return f"{shared_root(spark)}/quarry/{job}/{digest}"
 
 
-def fresh_folder(spark: SparkSession, job: str) -> str:
-    """A new, unused folder under the shared root for one run of a job."""
-    return f"{shared_root(spark)}/quarry/{job}/run-{uuid.uuid4().hex[:12]}"
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked through Hadoop so any file system works."""
     jvm = spark.sparkContext._jvm

@@ -71,8 +71,16 @@ def itemset_containment(spark: SparkSession, data_dir: str, s: float = DEFAULT_S
 
 
 def son_frequent_itemsets(spark: SparkSession, data_dir: str, s: float = DEFAULT_SUPPORT,
-                          method: str = "son") -> DataFrame:
-    """All frequent itemsets of any size at support ratio ``s``, mined with SON."""
+                          method: str = "apriori") -> DataFrame:
+    """All frequent itemsets of any size at support ratio ``s``.
+
+    SON splits the baskets into chunks so that each chunk's mining fits in one
+    worker's memory, then recounts the union of the chunks' results.  The
+    level-wise DataFrame miner already keeps every task bounded, so by default
+    it runs once over all baskets (SON with a single chunk, where the recount
+    is unnecessary); ``method="son"`` runs the two passes over four chunks and
+    returns the same rows, as do ``fpgrowth`` and any chunk count.
+    """
     baskets = valid_baskets(spark, data_dir).select("basket_id", "items")
     return I.frequent_itemsets(baskets, s, method=method)
 

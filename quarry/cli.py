@@ -108,7 +108,8 @@ def parser() -> argparse.ArgumentParser:
     s = sub.add_parser("itemsets", help="frequent itemsets of basket lines")
     s.add_argument("input"), s.add_argument("support", type=float), s.add_argument("output")
     s.add_argument("--format", choices=["text", "parquet"], default="text")
-    s.add_argument("--method", choices=["son", "apriori", "fpgrowth"], default="son")
+    s.add_argument("--method", choices=["apriori", "son", "fpgrowth"], default="apriori",
+                   help="one-pass level-wise mining, two-pass SON over chunks, or MLlib FP-growth")
     s.set_defaults(run=itemsets)
 
     s = sub.add_parser("matmul", help="sparse product of two text matrices")

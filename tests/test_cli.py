@@ -70,6 +70,7 @@ def test_trips_cli(spark, odd, tmp_out):
 
 
 def test_nb_cli(spark, tmp_out):
+    # Made-up review, label and test files for the test.
     def pad(s):
         return s.ljust(20, "0")
     write_lines(f"{tmp_out}/train.txt", [

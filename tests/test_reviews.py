@@ -33,6 +33,7 @@ def test_review_job_matches_sql(spark, request, which, job, sql, key):
     assert_same(job(spark, data_dir), data_dir, sql, key_cols=key)
 
 
+# Made-up reviews and labels for the test.
 TRAIN = [("d1", "Great great room, the hotel", "truthful", "positive"),
          ("d2", "Dirty room", "truthful", "negative"),
          ("d3", "Amazing luxury, great!", "deceptive", "positive"),

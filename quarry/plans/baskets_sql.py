@@ -37,3 +37,50 @@ FROM c ORDER BY n DESC, item LIMIT 20"""
 BASKET_STREAM_PRODUCT_COUNTS_SQL = f"""WITH {_PARSED},
   o AS (SELECT unnest(items) AS item FROM v)
 SELECT item, count(*) AS n FROM o GROUP BY item"""
+
+
+def _frequent(group: str | None, threshold: str) -> str:
+    """Recursive CTE ``fi(g, items, freq)``: itemsets extended one later item per
+    level, kept while their basket count within group ``g`` reaches ``threshold``
+    (an expression over ``n``, the group's basket count)."""
+    g = group or "0"
+    return f"""
+  vg AS (SELECT *, {g} AS g FROM v),
+  ng AS (SELECT g, count(*) AS n FROM vg GROUP BY g),
+  occ AS (SELECT g, basket_id, unnest(items) AS item FROM vg),
+  fi(g, items, freq) AS (
+    SELECT occ.g, [item], count(*) FROM occ JOIN ng USING (g)
+    GROUP BY occ.g, item, ng.n HAVING count(*) >= {threshold}
+    UNION ALL
+    SELECT f.g, list_append(f.items, o.item), count(*)
+    FROM fi f JOIN vg ON vg.g = f.g AND list_has_all(vg.items, f.items)
+         JOIN occ o ON o.g = f.g AND o.basket_id = vg.basket_id AND o.item > f.items[-1]
+         JOIN ng ON ng.g = f.g
+    GROUP BY f.g, f.items, o.item, ng.n
+    HAVING count(*) >= {threshold})"""
+
+
+_GLOBAL = _frequent(None, "CAST(0.01 AS DOUBLE) * CAST(ng.n AS DOUBLE)")
+_LOCAL = _frequent("CAST(basket_id % 4 AS INTEGER)",
+                   "CAST(0.01 AS DOUBLE) * CAST(ng.n AS DOUBLE) * (1 - CAST(1e-9 AS DOUBLE))")
+
+SON_FREQUENT_ITEMSETS_SQL = f"""WITH RECURSIVE {_PARSED}, {_GLOBAL}
+SELECT items, CAST(freq AS BIGINT) AS freq, CAST(len(items) AS INTEGER) AS size FROM fi"""
+
+SON_LOCAL_ITEMSETS_SQL = f"""WITH RECURSIVE {_PARSED}, {_LOCAL}
+SELECT g AS chunk, items, CAST(freq AS BIGINT) AS freq FROM fi"""
+
+SON_CANDIDATES_SQL = f"""WITH RECURSIVE {_PARSED}, {_LOCAL}
+SELECT DISTINCT items FROM fi"""
+
+ITEMSET_CONTAINMENT_SQL = f"""WITH RECURSIVE {_PARSED}, {_LOCAL},
+  c AS (SELECT DISTINCT items FROM fi)
+SELECT v.basket_id, c.items FROM c JOIN v ON list_has_all(v.items, c.items)"""
+
+ITEMSET_SUPPORT_SQL = f"""WITH RECURSIVE {_PARSED}, {_LOCAL},
+  c AS (SELECT DISTINCT items FROM fi)
+SELECT c.items, count(*) AS freq FROM c JOIN v ON list_has_all(v.items, c.items) GROUP BY c.items"""
+
+FREQUENT_ITEMSETS_BY_STORE_SQL = f"""WITH RECURSIVE {_PARSED},
+  {_frequent("store_id", "greatest(CAST(0.02 AS DOUBLE) * CAST(ng.n AS DOUBLE), CAST(5 AS DOUBLE))").strip()}
+SELECT g AS store_id, items, CAST(freq AS BIGINT) AS freq FROM fi"""

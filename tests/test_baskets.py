@@ -146,3 +146,18 @@ def test_product_counts_approx_bounds(spark, sf001):
             assert item not in got
     for item, est in got.items():
         assert abs(est - exact[item]) <= 0.001 * n
+
+
+MINING_SQL = [
+    (P.son_frequent_itemsets, S.SON_FREQUENT_ITEMSETS_SQL),
+    (P.son_local_itemsets, S.SON_LOCAL_ITEMSETS_SQL),
+    (P.son_candidates, S.SON_CANDIDATES_SQL),
+    (P.itemset_support, S.ITEMSET_SUPPORT_SQL),
+    (P.itemset_containment, S.ITEMSET_CONTAINMENT_SQL),
+    (P.frequent_itemsets_by_store, S.FREQUENT_ITEMSETS_BY_STORE_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MINING_SQL, ids=[c[0].__name__ for c in MINING_SQL])
+def test_mining_matches_recursive_sql(spark, sf001, job, sql):
+    assert_same(job(spark, sf001), sf001, sql)

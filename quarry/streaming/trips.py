@@ -91,13 +91,17 @@ def hourly_stream(spark: SparkSession, source: str, folder: str, max_files: int
                         F.count_if(F.col("_late")).alias("n_late")))
         write_batch(partial, f"{folder}/partials", batch_id)
         write_batch(batch.agg(F.max("ingest_ts").alias("max_ingest")), f"{folder}/progress", batch_id)
+        emit_closed(spark, folder, batch_id)
 
     run_available(trips, sink, f"{folder}/checkpoint")
 
 
 def hourly_results(spark: SparkSession, folder: str) -> DataFrame:
     """Windows with their on-time count, mean distance and late count so far."""
-    parts = read_batches(spark, f"{folder}/partials", HOURLY_PARTIALS)
+    return _sum_partials(read_batches(spark, f"{folder}/partials", HOURLY_PARTIALS))
+
+
+def _sum_partials(parts: DataFrame) -> DataFrame:
     return (parts.groupBy("window_start")
             .agg(F.sum("n").alias("n"), F.sum("dist_sum").alias("_s"), F.sum("dist_n").alias("_c"),
                  F.sum("n_late").alias("n_late"))
@@ -106,6 +110,33 @@ def hourly_results(spark: SparkSession, folder: str) -> DataFrame:
                     F.col("n_late").cast("long")))
 
 
+CLOSED = "window_start timestamp_ntz, n bigint, mean_distance double, n_late bigint, batch int"
+
+
+def emit_closed(spark: SparkSession, folder: str, batch_id: int) -> None:
+    """Write, with batch ``batch_id``, the windows that closed with it.
+
+    Only batches up to ``batch_id`` are read, and windows already emitted by
+    an earlier batch are skipped, so a replayed batch writes the same rows.
+    """
+    upto = F.col("batch") <= batch_id
+    latest = (read_batches(spark, f"{folder}/progress", "max_ingest timestamp_ntz, batch int")
+              .filter(upto).agg(F.max("max_ingest")).first()[0])
+    if latest is None:
+        return
+    parts = read_batches(spark, f"{folder}/partials", HOURLY_PARTIALS).filter(upto)
+    deadline = F.col("window_start") + F.expr(f"INTERVAL {1 + LATENESS_HOURS} HOURS")
+    done = (_sum_partials(parts).filter(deadline < F.lit(latest))
+            .join(read_batches(spark, f"{folder}/closed", CLOSED).filter(F.col("batch") < batch_id)
+                  .select("window_start"), "window_start", "left_anti"))
+    write_batch(done, f"{folder}/closed", batch_id)
+
+
+def emitted_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every window the stream has emitted as closed, with its figures when it closed."""
+    return read_batches(spark, f"{folder}/closed", CLOSED).drop("batch")
+
+
 def closed_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Windows whose on-time figures can no longer change.
 

@@ -83,8 +83,13 @@ def test_hourly_stream_restart(spark, odd, folder):
         assert got[w]["n"] == n and got[w]["n_late"] == n_late
         if c:
             assert abs(got[w]["mean_distance"] - s / c) < 1e-9
-    closed = ST.closed_windows(spark, folder).count()
-    assert 0 < closed <= len(got)
+    closed = {r["window_start"]: r for r in ST.closed_windows(spark, folder).collect()}
+    assert 0 < len(closed) <= len(got)
+    emitted = ST.emitted_windows(spark, folder).collect()
+    # Each closed window is emitted exactly once, with its final on-time figures.
+    assert sorted(r["window_start"] for r in emitted) == sorted(closed)
+    for r in emitted:
+        assert r["n"] == closed[r["window_start"]]["n"]
 
 
 def test_basket_stream_restart(spark, odd, folder):

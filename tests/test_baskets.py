@@ -159,5 +159,7 @@ MINING_SQL = [
 
 
 @pytest.mark.parametrize("job,sql", MINING_SQL, ids=[c[0].__name__ for c in MINING_SQL])
-def test_mining_matches_recursive_sql(spark, sf001, job, sql):
-    assert_same(job(spark, sf001), sf001, sql)
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_mining_matches_recursive_sql(spark, request, which, job, sql):
+    data_dir = request.getfixturevalue(which)
+    assert_same(job(spark, data_dir), data_dir, sql)

@@ -19,16 +19,20 @@ from pyspark.sql import functions as F
 QUARTILES = (0.25, 0.5, 0.75)
 
 
-def numeric_summary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+def numeric_summary(df: DataFrame, cols: Sequence[str], exact: bool = True,
+                    accuracy: int = 10_000) -> DataFrame:
     """Min, Q1, median, mean, Q3 and max per column, NULLs skipped.
 
-    Quantiles are exact, interpolated linearly at position p*(n-1).  All
-    columns are summarized in one aggregation pass over the input.
+    Quantiles are exact, interpolated linearly at position p*(n-1); with
+    ``exact=False`` they come from fixed-size summaries with rank error at
+    most n / ``accuracy``.  All columns are summarized in one pass.
     """
     aggs = []
     for c in cols:
+        q = (F.percentile(F.col(c), list(QUARTILES)) if exact
+             else F.percentile_approx(F.col(c).cast("double"), list(QUARTILES), accuracy))
         aggs += [F.min(c).cast("double").alias(f"{c}__min"),
-                 F.percentile(F.col(c), list(QUARTILES)).alias(f"{c}__q"),
+                 q.alias(f"{c}__q"),
                  F.avg(c).alias(f"{c}__mean"),
                  F.max(c).cast("double").alias(f"{c}__max")]
     wide = df.agg(*aggs)

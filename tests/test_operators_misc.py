@@ -2,6 +2,8 @@
 
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from quarry.operators import baskets as B
 from quarry.operators import matrix as M
 from quarry.operators import stats
@@ -59,3 +61,12 @@ def test_matmul_merge_hint(spark):
     b = spark.createDataFrame([(0, 0, 4), (1, 0, 5)], "i long, j long, v long")
     got = sorted(tuple(r) for r in M.matmul(a, b, hint="merge").collect())
     assert got == [(0, 0, 14), (1, 0, 12)]
+
+
+def test_numeric_summary_approx_close(spark):
+    df = spark.range(0, 100_001).select((F.col("id") / 100).alias("x"))
+    exact = stats.numeric_summary(df, ["x"]).first()
+    approx = stats.numeric_summary(df, ["x"], exact=False).first()
+    for k in ("q1", "median", "q3"):
+        assert abs(exact[k] - approx[k]) <= 1000 / 10_000 + 1e-9
+    assert exact["mean"] == approx["mean"]

@@ -189,3 +189,64 @@ def top_k_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column
     w2 = Window.partitionBy(*groups).orderBy(*order)
     return (local.withColumn(rank_col, F.row_number().over(w2)).filter(F.col(rank_col) <= k)
             .drop("_spread", "_r"))
+
+
+def _select_rank(x: DataFrame, rank: int, accuracy: int, limit: int) -> float:
+    """The value at 0-based ``rank`` of column ``x`` (sorted), found by narrowing.
+
+    ``percentile_approx`` misplaces a rank by at most (rows / accuracy), so two
+    approximate quantiles bracket the wanted value.  Rows below the bracket
+    are counted, the bracket's rows become the new input, and once it holds
+    at most ``limit`` distinct values they are fetched with their counts and
+    the rank is read off directly.  Each round shrinks the input by a factor
+    of about accuracy / 4.
+    """
+    if accuracy < 10:
+        raise ValueError("accuracy must be at least 10 for the bracket to shrink")
+    sub, below = x, 0
+    for _ in range(64):
+        counts = sub.groupBy("x").agg(F.count(F.lit(1)).alias("c")).orderBy("x").limit(limit + 1).collect()
+        if len(counts) <= limit:
+            seen = below
+            for row in counts:
+                seen += row["c"]
+                if seen > rank:
+                    return float(row["x"])
+            raise ValueError("rank beyond the data")
+        m = sub.count()
+        q = (rank - below) / max(m - 1, 1)
+        eps = 2.0 / accuracy
+        lo_q, hi_q = max(0.0, q - eps), min(1.0, q + eps)
+        a, b = sub.agg(F.percentile_approx("x", [lo_q, hi_q], accuracy)).first()[0]
+        below += sub.filter(F.col("x") < F.lit(a)).count()
+        sub = sub.filter((F.col("x") >= F.lit(a)) & (F.col("x") <= F.lit(b)))
+    raise RuntimeError("rank selection did not converge")
+
+
+def selected_quantiles(df: DataFrame, col: str, probs: Sequence[float], accuracy: int = 10_000,
+                       limit: int = 100_000) -> list[float | None]:
+    """Exact quantiles (linear interpolation at p*(n-1)) by distributed rank selection.
+
+    Unlike ``percentile``, no task ever holds every distinct value: the
+    driver receives at most ``limit`` (value, count) pairs per round.
+    """
+    import math
+
+    x = df.select(F.col(col).cast("double").alias("x")).filter(F.col("x").isNotNull()).persist()
+    try:
+        n = x.count()
+        if n == 0:
+            return [None for _ in probs]
+        cache: dict[int, float] = {}
+        out = []
+        for p in probs:
+            pos = p * (n - 1)
+            lo, hi = math.floor(pos), math.ceil(pos)
+            for r in (lo, hi):
+                if r not in cache:
+                    cache[r] = _select_rank(x, r, accuracy, limit)
+            v_lo, v_hi = cache[lo], cache[hi]
+            out.append(v_lo if hi == lo else (hi - pos) * v_lo + (pos - lo) * v_hi)
+        return out
+    finally:
+        x.unpersist()

@@ -70,3 +70,13 @@ def test_numeric_summary_approx_close(spark):
     for k in ("q1", "median", "q3"):
         assert abs(exact[k] - approx[k]) <= 1000 / 10_000 + 1e-9
     assert exact["mean"] == approx["mean"]
+
+
+def test_rank_selection_equals_percentile(spark):
+    # Many ties and a long tail; a small limit forces several narrowing rounds.
+    df = spark.range(0, 50_000).select(
+        (F.when(F.col("id") % 7 == 0, 3.0).otherwise(F.pow(F.col("id") % 997, 1.5) / 10)).alias("v"))
+    probs = [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]
+    expect = df.agg(F.percentile("v", probs)).first()[0]
+    got = stats.selected_quantiles(df, "v", probs, accuracy=100, limit=50)
+    assert all(abs(a - b) <= 1e-9 * max(1.0, abs(b)) for a, b in zip(got, expect)), (got, expect)

@@ -47,11 +47,16 @@ def numeric_summary(df: DataFrame, cols: Sequence[str], exact: bool = True,
 
 
 def quartiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float] = (0.25, 0.75),
-              exact: bool = True, accuracy: int = 10_000) -> dict[str, list[float]]:
-    """Quantiles of several columns in one pass, returned to the driver.
+              exact: bool | str = True, accuracy: int = 10_000) -> dict[str, list[float]]:
+    """Quantiles of several columns, returned to the driver.
 
-    Only ``len(cols) * len(probs)`` numbers travel to the driver.
+    ``exact=True`` uses ``percentile`` (one pass), ``False`` uses
+    ``percentile_approx`` (one pass, fixed size), and ``"select"`` uses
+    :func:`selected_quantiles` (exact, a few passes, bounded memory).  Only
+    ``len(cols) * len(probs)`` numbers are returned.
     """
+    if exact == "select":
+        return {c: selected_quantiles(df, c, probs) for c in cols}
     if exact:
         aggs = [F.percentile(F.col(c), list(probs)).alias(c) for c in cols]
     else:

@@ -47,3 +47,13 @@ def test_clean_approx_between_inner_and_outer_fences(spark, request, which):
             assert r["trip_id"] in kept
         if not inside(r, f_out):
             assert r["trip_id"] not in kept
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_fences_by_rank_selection(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    valid = P.trips_valid(spark, data_dir)
+    a = P.fences_of(valid)
+    b = P.fences_of(valid, exact="select")
+    for c in T.FENCE_COLUMNS:
+        assert all(abs(x - y) <= 1e-9 * max(1.0, abs(x)) for x, y in zip(a[c], b[c])), (c, a[c], b[c])

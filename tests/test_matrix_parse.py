@@ -34,3 +34,22 @@ def test_tiny_product(spark):
     a2 = a.unionByName(spark.createDataFrame([(0, 0, 1)], "i long, j long, v long"))
     got = {(r["i"], r["j"]): r["v"] for r in M.matmul(a2, b, broadcast_b=True).collect()}
     assert got[(0, 0)] == 18 and got[(0, 1)] == 2
+
+
+def test_staged_product_resumes_after_phase_one(spark, tmp_out):
+    from quarry.plans.matrices import staged_matmul
+
+    a = spark.createDataFrame([(0, 0, 1), (0, 1, 2)], "i long, j long, v long")
+    b = spark.createDataFrame([(0, 0, 4), (1, 0, 5)], "i long, j long, v long")
+    folder = f"{tmp_out}/staged"
+    # Phase one already committed, with partials that differ from a fresh run:
+    # the product must come from them, so phase one is skipped and phase two
+    # reads only the folder.
+    spark.createDataFrame([(0, 0, 100), (0, 0, 1), (5, 5, 7)], "i long, j long, v long") \
+        .write.parquet(f"{folder}/partials")
+    got = sorted(tuple(r) for r in staged_matmul(spark, a, b, folder).collect())
+    assert got == [(0, 0, 101), (5, 5, 7)]
+    # A second run finds both phases done and returns the same product.
+    assert sorted(tuple(r) for r in staged_matmul(spark, a, b, folder).collect()) == got
+    fresh = sorted(tuple(r) for r in staged_matmul(spark, a, b, f"{tmp_out}/fresh").collect())
+    assert fresh == [(0, 0, 14)]

@@ -53,3 +53,14 @@ def test_staged_product_resumes_after_phase_one(spark, tmp_out):
     assert sorted(tuple(r) for r in staged_matmul(spark, a, b, folder).collect()) == got
     fresh = sorted(tuple(r) for r in staged_matmul(spark, a, b, f"{tmp_out}/fresh").collect())
     assert fresh == [(0, 0, 14)]
+
+
+def test_product_overflow_raises_instead_of_wrapping(spark):
+    import pytest
+    from pyspark.errors import ArithmeticException
+
+    big = 2 ** 62
+    a = spark.createDataFrame([(0, 0, big)], "i long, j long, v long")
+    b = spark.createDataFrame([(0, 0, 4)], "i long, j long, v long")
+    with pytest.raises(ArithmeticException):
+        M.matmul(a, b).collect()

@@ -62,3 +62,12 @@ def test_r_squared_is_not_correlation(spark):
     df = spark.createDataFrame([(1.0, 2.0), (2.0, 3.0), (3.0, 4.0)], "y double, p double")
     r = stats.r_squared(df, "y", "p").first()
     assert (r["sse"], r["sst"], r["r2"]) == (3.0, 2.0, -0.5)
+
+
+def test_sample_without_size_keeps_every_training_row(spark, sf001):
+    split = P.split_rows(spark, sf001)
+    everything = P.training_sample(split, size=None)
+    train = split.filter((F.col("split") == "train") & ~F.coalesce(F.col("tip_percent") > 70, F.lit(False)))
+    assert everything.count() == train.count()
+    ranks = sorted(r["rank"] for r in everything.select("rank").collect())
+    assert ranks == list(range(1, len(ranks) + 1))

@@ -79,3 +79,15 @@ def test_reports(spark, typed):
 def test_empty_airport_profile(spark, typed):
     prof = P.profile_of(T.airport_trips(typed.filter(F.col("rate_code") == 1))).first()
     assert prof["n"] == 0 and prof["mean_total"] is None and prof["top_payment_type"] is None
+
+
+def test_null_and_empty_cases(spark):
+    schema = "trip_id long, tip_amount double, total_amount double, fare_amount double, trip_distance double, " \
+             "pickup_ts timestamp_ntz, dropoff_ts timestamp_ntz, passenger_count int, payment_type int, rate_code int"
+    rows = [(1, 1.0, 10.0, 8.0, 2.0, None, None, 1, None, None),
+            (2, 0.0, 5.0, 5.0, 1.0, None, None, None, 2, 2),
+            (3, 2.0, 9.0, 7.0, 3.0, None, None, 2, 1, 3)]
+    df = spark.createDataFrame(rows, schema)
+    assert ids(T.drop_invalid(df)) == [1, 2, 3]          # nothing breaks a rule: every row kept
+    assert ids(T.non_cash_trips(df)) == [1, 3]           # NULL payment type is kept, cash dropped
+    assert ids(T.airport_trips(df)) == [2, 3]            # NULL rate code is not an airport trip

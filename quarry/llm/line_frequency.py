@@ -28,20 +28,23 @@ def _repeated_words(words: Column, width: int) -> Column:
     n = F.size(words)
     runs = F.transform(F.sequence(F.lit(1), n - (width - 1)), lambda i: F.xxhash64(F.slice(words, i, width)))
 
+    def once(value: Column, use) -> Column:
+        # A lambda's argument is computed once; an expression inside a lambda, for each element.
+        return F.element_at(F.transform(F.array(value), use), 1)
+
+    def repeated(placed: Column) -> Column:
+        same = lambda x, i: F.coalesce(F.get(placed, i)["h"] == x["h"], F.lit(False))
+        return F.sort_array(F.transform(F.filter(placed, lambda x, i: same(x, i + 1) | ((i > 0) & same(x, i - 1))), lambda x: x["i"]))
+
     def covered(runs: Column) -> Column:
-        placed = F.array_sort(F.transform(runs, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-        same = lambda i, step: F.coalesce(F.get(placed, i + step)["h"] == F.get(placed, i)["h"], F.lit(False))
-        at = F.array_sort(F.transform(
-            F.filter(F.transform(placed, lambda x, i: F.struct(x["i"].alias("i"), (same(i, 1) | ((i > 0) & same(i, -1))).alias("twice"))),
-                     lambda x: x["twice"]), lambda x: x["i"]))
-        # Each run counts up to the next one's start, or in full.
-        return F.aggregate(at, F.struct(F.lit(0).cast("long").alias("sum"), F.lit(-width).alias("last")),
+        placed = F.sort_array(F.transform(runs, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+        # Each run counts from the end of the one before, or in full.
+        return F.aggregate(once(placed, repeated), F.struct(F.lit(0).cast("long").alias("sum"), F.lit(-width).alias("last")),
                            lambda a, i: F.struct((a["sum"] + F.least(F.lit(width), i - a["last"])).alias("sum"), i.alias("last")),
                            lambda a: a["sum"])
 
     return F.when(n < width, F.lit(0)).otherwise(
-        F.element_at(F.transform(F.array(runs), lambda r: F.when(F.size(F.array_distinct(r)) == F.size(r), F.lit(0).cast("long"))
-                                 .otherwise(covered(r))), 1)).cast("long")
+        once(runs, lambda r: F.when(F.size(F.array_distinct(r)) == F.size(r), F.lit(0).cast("long")).otherwise(covered(r)))).cast("long")
 
 
 def text_facts(docs: DataFrame, width: int = 8) -> DataFrame:

@@ -10,13 +10,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A base-10 integer: optional minus, ASCII digits.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 
 
 def strip_chars(c: Column, chars: str = " ") -> Column:
     """Remove leading and trailing ``chars`` (a set of single characters)."""
     cls = "[" + "".join("\\t" if ch == "\t" else ch for ch in chars) + "]"
-    return F.regexp_replace(c, f"^{cls}+|{cls}+$", "")
+    return F.regexp_replace(c, f"^{cls}+|{cls}+\\z", "")
 
 
 def is_blank(c: Column, chars: str = " ") -> Column:

@@ -83,8 +83,11 @@ def partial_products(a: DataFrame, b: DataFrame, broadcast_b: bool = False,
 
 
 def sum_cells(products: DataFrame) -> DataFrame:
-    """Sum partial products sharing a coordinate (map-side combined first)."""
-    return products.groupBy("i", "j").agg(F.sum("v").alias("v"))
+    """Sum partial products sharing a coordinate (map-side combined first).
+
+    Sums are kept wide, so only a total beyond 64 bits overflows, in whatever order its parts are added.
+    """
+    return products.groupBy("i", "j").agg(F.sum(F.col("v").cast("decimal(38,0)")).cast("long").alias("v"))
 
 
 def matmul(a: DataFrame, b: DataFrame, broadcast_b: bool = False, hint: str | None = None) -> DataFrame:

@@ -134,6 +134,9 @@ def iqr_fences(quartiles: Mapping[str, tuple[float, float]],
     for c, k in k_by_col.items():
         q1, q3 = quartiles[c]
         src = quartiles[iqr_from] if iqr_from else (q1, q3)
+        if None in (q1, q3, *src):  # no values to take quartiles of: nothing lies outside
+            fences[c] = (None, None)
+            continue
         iqr = src[1] - src[0]
         fences[c] = (q1 - k * iqr, q3 + k * iqr)
     return fences

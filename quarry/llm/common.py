@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +30,24 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """As :func:`settled`, in a Parquet table: compressed, and each reader takes only the columns it needs."""
+    path = f"{shared_root(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def by_slices(texts: pa.Array, of: Callable[[pa.Array], np.ndarray], limit: int = 4 << 20) -> np.ndarray:
+    """Apply ``of`` to runs of about ``limit`` bytes, so that temporaries stay small."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    out, at = [], 0
+    while at < len(texts):
+        to = max(at + 1, int(ends.searchsorted((ends[at - 1] if at else 0) + limit, side="right")))
+        out.append(of(texts.slice(at, to - at)))
+        at = to
+    return np.concatenate(out) if out else of(texts)
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
                 limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about ``limit`` bytes of text, or one row."""

@@ -13,11 +13,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import read_table, settled
+from quarry.llm.common import by_slices, read_table, settled
 from quarry.llm.textarrays import shingle_hashes, text_bytes, word_hashes
 
 _KINDS = np.zeros(256, np.int64)  # 0 other, then lower, upper, digit, blank, line break, stop, mark, non-ASCII
@@ -51,24 +50,13 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
         _distinct(words, at) / some, _distinct(runs, at) / some, _distinct(lines, line_at) / rows))
 
 
-def _by_slices(texts: pa.Array, of, limit: int = 4 << 20) -> np.ndarray:
-    """Apply ``of`` to runs of about ``limit`` bytes, so that temporaries stay small."""
-    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
-    out, at = [], 0
-    while at < len(texts):
-        to = max(at + 1, int(ends.searchsorted((ends[at - 1] if at else 0) + limit, side="right")))
-        out.append(of(texts.slice(at, to - at)))
-        at = to
-    return np.concatenate(out) if out else of(texts)
-
-
 def statistics_column(text: Column) -> Column:
     """``text_statistics`` as a column."""
     @F.arrow_udf("array<double>")
     def statistics(texts: pa.Array) -> pa.Array:
         if not len(texts):
             return pa.array([], pa.list_(pa.float64()))
-        values = _by_slices(texts, text_statistics)
+        values = by_slices(texts, text_statistics)
         return pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1) * values.shape[1], pa.int32()), pa.array(values.ravel()))
 
     return statistics(text)

@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -16,6 +17,7 @@ from tokenizers import Tokenizer
 from quarry.llm import (fuzzy_lines, line_frequency, mixing, near_copies, packing, passages, quality_model, token_files,
                         url_filter, vector_search)
 from quarry.llm.components import connected
+from quarry.llm.textarrays import word_hashes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, source string, spans string"
@@ -199,10 +201,12 @@ def test_search_recall_and_scores(spark, sf001):
 
 
 def test_simhash_is_the_majority_of_bits(spark):
-    for size in (1, 7, 249, 250, 400):
-        row = spark.createDataFrame([(words(size, size),)], "w array<string>").select(
-            fuzzy_lines.simhash(F.col("w")).alias("sim"), F.transform("w", lambda w: F.xxhash64(w)).alias("h")).first()
-        assert row.sim == sum(1 << k for k in range(63) if 2 * sum(h >> k & 1 for h in row.h) > size)
+    lines = [" ".join(words(size, size)) for size in (1, 7, 249, 250, 400)] + ["", None]
+    got = [r.sim for r in spark.createDataFrame([(x,) for x in lines], "line string").coalesce(1).select(
+        fuzzy_lines.simhash(F.col("line")).alias("sim")).collect()]
+    for line, sim in zip(lines, got):
+        hashes = word_hashes(pa.array([line]))[0].tolist()
+        assert sim % 2**64 == sum(1 << k for k in range(64) if 2 * sum(h >> k & 1 for h in hashes) > len(hashes))
 
 
 def test_one_occurrence_of_near_lines_stays(spark):

@@ -31,7 +31,8 @@ def _lines(spark: SparkSession, path: str, fmt: str, schema, text_reader) -> Dat
 def itemsets(spark: SparkSession, args) -> None:
     """Frequent itemsets of basket lines at a support ratio."""
     raw = _lines(spark, args.input, args.format, tables.BASKET_LINES, text.read_basket_text)
-    parsed = B.parse_basket_lines(B.distinct_baskets(raw)).persist()
+    # Only a table of deliveries can repeat a basket; each line of a text file is one.
+    parsed = B.parse_basket_lines(B.distinct_baskets(raw) if args.format == "parquet" else raw).persist()
     parsed.filter(F.col("status") == "invalid").drop("items", "status") \
         .write.mode("overwrite").parquet(f"{args.output}/quarantine")
     valid = parsed.filter(F.col("status") == "valid").select("basket_id", "items")

@@ -154,26 +154,14 @@ def itemset_support(baskets: DataFrame, candidates: DataFrame,
     return mine(baskets, None, candidates=candidates, keep_rows=keep_rows)
 
 
-# Smallest chunk threshold SON will work with.  At a threshold of 1 every
-# subset of every basket is locally frequent and pass 1 enumerates 2^len
-# subsets per basket.
-MIN_CHUNK_COUNT = 2.0
-
-
-def safe_chunks(n: int, s: float, chunks: int) -> int:
-    """At most ``chunks`` chunks, few enough that each keeps a threshold >= 2."""
-    return max(1, min(chunks, int(support_threshold(n, s) // MIN_CHUNK_COUNT)))
-
-
 def son(baskets: DataFrame, s: float, chunks: int = 4) -> DataFrame:
     """Two-pass SON mining; the same rows as :func:`apriori`, whatever ``chunks`` is.
 
-    SON is exact for any chunking, so the chunk count is lowered when the
-    data are too few for ``chunks`` chunks to keep meaningful thresholds.
+    Choose ``chunks`` so that each chunk's share of the threshold is above 1:
+    below, every subset of every basket is locally frequent in the first pass.
     """
     baskets = materialize(baskets)
     n = baskets.count()
-    chunks = safe_chunks(n, s, chunks)
     cands = checkpointed(son_candidates(son_local(baskets, s, chunks)))
     counted, _ = itemset_support(baskets, cands)
     return counted.filter(F.col("freq") >= F.lit(support_threshold(n, s)))

@@ -26,23 +26,35 @@ def is_committed(spark: SparkSession, target: str, seq: int) -> bool:
     return path_exists(spark, _committed(target, seq))
 
 
+def commits(spark: SparkSession, target: str) -> dict[int, str]:
+    """Number and signature of every committed batch: one short line each."""
+    if not path_exists(spark, f"{target}/_commits"):
+        return {}
+    lines = (r.value.partition(" ") for r in spark.read.text(f"{target}/_commits").collect())
+    return {int(seq): signature for seq, _, signature in lines}
+
+
 def merge_batch(spark: SparkSession, target: str, batch: DataFrame, seq: int, key: str,
-                order: Column) -> None:
-    """Merge ``batch`` as batch number ``seq``; a committed batch is skipped."""
+                order: Column, signature: str = "") -> None:
+    """Merge ``batch`` as batch number ``seq``; a committed number is skipped.
+
+    ``signature`` is kept with the commit, for callers that tell batches apart
+    by their content.
+    """
     if is_committed(spark, target, seq):
         return
     cols = [c for c in batch.columns if c != key]
     latest = (batch.groupBy(key).agg(F.max_by(F.struct(*cols), order).alias("_r"))
               .select(key, *[F.col(f"_r.{c}").alias(c) for c in cols]))
     latest.write.mode("overwrite").parquet(f"{target}/data/batch={seq}")
-    write_marker(spark, _committed(target, seq), str(seq))
+    write_marker(spark, _committed(target, seq), f"{seq} {signature}")
 
 
 def read_table(spark: SparkSession, target: str, key: str, schema) -> DataFrame:
     """The merged table: one row per key, from its latest committed batch."""
     if not path_exists(spark, f"{target}/data"):
         return spark.createDataFrame([], schema)
-    commits = spark.read.text(f"{target}/_commits").select(F.col("value").cast("int").alias("batch"))
+    commits = spark.read.text(f"{target}/_commits").select(F.split("value", " ")[0].cast("long").alias("batch"))
     data = spark.read.parquet(f"{target}/data").join(F.broadcast(commits), "batch", "left_semi")
     cols = [c for c in data.columns if c not in (key, "batch")]
     return (data.groupBy(key).agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_r"))

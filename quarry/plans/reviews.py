@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import REVIEW_STOP_WORDS
 from quarry.operators import bayes as NB
-from quarry.operators import sketches
 from quarry.operators.stats import top_k_per_group
 from quarry.sources.tables import read_table
 
@@ -90,15 +89,13 @@ def top_tokens_by_class(spark: SparkSession, data_dir: str, k: int = 20,
 def review_vocabulary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct lower-cased words over current reviews, and the exact token count.
 
-    The distinct count is a HyperLogLog over 2^16 registers (relative
-    standard error about 0.4%, so 2% is about five standard errors); its
-    state is one small row per register however many words there are.
+    The distinct count is a HyperLogLog sketch of 2^16 registers (relative
+    standard error about 0.4%), so its state stays small however many words
+    there are.
     """
-    occ = NB.token_rows(review_current(spark, data_dir), [], lowercase=True).persist()
-    est = sketches.approx_distinct(occ, "token", p=16)
-    n_tokens = occ.agg(F.count(F.lit(1)).alias("n_tokens"))
-    return est.select(F.col("est").alias("est_distinct")).unionByName(n_tokens, allowMissingColumns=True) \
-        .agg(F.max("est_distinct").alias("est_distinct"), F.max("n_tokens").alias("n_tokens"))
+    words = NB.token_rows(review_current(spark, data_dir), [], lowercase=True)
+    return words.agg(F.hll_sketch_estimate(F.hll_sketch_agg("token", 16)).alias("est_distinct"),
+                     F.count(F.lit(1)).alias("n_tokens"))
 
 
 def train_model(spark: SparkSession, data_dir: str, stop_words=REVIEW_STOP_WORDS) -> NB.NaiveBayesModel:

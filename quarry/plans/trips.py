@@ -113,17 +113,17 @@ def trips_clean_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean(_valid_persisted(spark, data_dir), exact=False)
 
 
-# Lateness buckets of a record's arrival after the trip ended, in seconds.
-LATENESS_BUCKETS = [("on_time", 15 * 60), ("delayed", 3600), ("late", 86400)]
+# Lateness buckets of a record's arrival after the trip ended, each up to and with its limit.
+LATENESS_BUCKETS = [("on_time", "15 minutes"), ("delayed", "1 hour"), ("late", "24 hours")]
 
 
 def late_trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long after the trip ends its record arrives, in five buckets."""
     trips = read_table(spark, data_dir, "trips").select("trip_id", "pickup_ts", "dropoff_ts", "ingest_ts")
-    delay = F.timestamp_diff("SECOND", F.coalesce("dropoff_ts", "pickup_ts"), F.col("ingest_ts"))
-    bucket = F.when(delay < 0, "clock_fault")
+    end, arrival = F.coalesce("dropoff_ts", "pickup_ts"), F.col("ingest_ts")
+    bucket = F.when(arrival < end, "clock_fault")
     for name, limit in LATENESS_BUCKETS:
-        bucket = bucket.when(delay <= limit, name)
+        bucket = bucket.when(arrival <= end + F.expr(f"interval {limit}"), name)
     bucket = bucket.otherwise("very_late")
     return (T.dedup_trips(trips).groupBy(bucket.alias("bucket"))
             .agg(F.count(F.lit(1)).alias("n")))
@@ -217,16 +217,26 @@ def zone_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_trips(spark: SparkSession, trips: DataFrame, target: str) -> DataFrame:
     """Merge trip records into ``target`` one arrival day at a time, in order.
 
-    Batches are the days of ``ingest_ts``; within a batch the last-arrived
-    record of a trip wins.  Committed days are skipped on a rerun.
+    Batches are the days of ``ingest_ts``, records without one first; within a
+    batch the last-arrived record of a trip wins.  A rerun skips a day whose
+    records are all committed.  When a day has other records than before, they
+    are merged as a further batch of that day.
     """
     from quarry.operators import upsert
 
-    days = [r[0] for r in trips.select(F.to_date("ingest_ts").alias("d")).distinct().orderBy("d").collect()]
-    for seq, day in enumerate(days):
-        batch = trips.filter(F.to_date("ingest_ts") == F.lit(day))
-        upsert.merge_batch(spark, target, batch, int(day.strftime("%Y%m%d")) if day else seq, "trip_id",
-                           F.col("ingest_ts"))
+    day_of = F.to_date("ingest_ts")
+    content = F.concat_ws("-", F.count(F.lit(1)), F.sum(F.xxhash64(*trips.columns).cast("decimal(38,0)")))
+    done = upsert.commits(spark, target)
+    for day, signature in trips.groupBy(day_of.alias("d")).agg(content).orderBy("d").collect():
+        first = int(day.strftime("%Y%m%d")) * 1000 if day else 0
+        earlier = {seq: s for seq, s in done.items() if first <= seq < first + 1000}
+        if signature in earlier.values():
+            continue
+        start = F.lit(day).cast("timestamp_ntz")
+        batch = trips.filter((F.col("ingest_ts") >= start) & (F.col("ingest_ts") < start + F.expr("interval 1 day"))
+                             if day else F.col("ingest_ts").isNull())
+        upsert.merge_batch(spark, target, batch, max(earlier, default=first - 1) + 1, "trip_id",
+                           F.coalesce("ingest_ts", F.lit("1970-01-01").cast("timestamp_ntz")), signature)
     return upsert.read_table(spark, target, "trip_id", trips.schema).select(*trips.columns)
 
 

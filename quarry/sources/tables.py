@@ -93,6 +93,8 @@ def read_trips_csv(spark: SparkSession, path: str, rename: dict | None = None) -
     ``{"lpep_pickup_datetime": "pickup_ts", "Tip_amount": "tip_amount"}``).
     Fields are read as text and cast to the declared types; columns of the
     schema that the file lacks are NULL, and extra file columns are dropped.
+    Trips without an id get a negative one of their own, so that removing
+    repeated ids keeps them all.
     """
     from pyspark.sql import functions as F
 
@@ -109,4 +111,5 @@ def read_trips_csv(spark: SparkSession, path: str, rename: dict | None = None) -
             cols.append(col.try_cast(field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return raw.select(*cols)
+    own_id = -1 - F.monotonically_increasing_id()
+    return raw.select(*cols).withColumn("trip_id", F.coalesce("trip_id", own_id))

@@ -52,8 +52,8 @@ def read_matrix_output(spark: SparkSession, path: str) -> DataFrame:
 
 def read_basket_text(spark: SparkSession, path: str) -> DataFrame:
     """``basket_id, line`` from a text file with one basket per line."""
-    return read_lines(spark, path).select(F.xxhash64("line_order").alias("basket_id"),
-                                          F.col("value").alias("line"))
+    return spark.read.text(path).select(F.monotonically_increasing_id().alias("basket_id"),
+                                        F.col("value").alias("line"))
 
 
 def write_itemsets(itemsets: DataFrame, path: str) -> None:
@@ -74,10 +74,13 @@ LINE_BREAKS = "[\r\n]"
 def write_reviews(reviews: DataFrame, path: str, id_width: int = 20) -> None:
     """Write ``review_id`` padded to ``id_width``, one space, then the text.
 
-    Line breaks inside a text become spaces, which tokenizes identically.
+    Line breaks inside a text become spaces, which tokenizes identically.  An
+    id longer than ``id_width`` raises an error, as cutting it could make two
+    reviews one.
     """
+    fits = F.when(F.length("review_id") > id_width, F.raise_error(F.concat(F.lit("review id too long: "), "review_id")))
     text = F.regexp_replace(F.coalesce("text", F.lit("")), LINE_BREAKS, " ")
-    reviews.select(F.concat(F.rpad("review_id", id_width, " "), F.lit(" "), text).alias("value")) \
+    reviews.select(F.concat(F.coalesce(fits.cast("string"), F.rpad("review_id", id_width, " ")), F.lit(" "), text).alias("value")) \
         .write.mode("overwrite").text(path)
 
 

@@ -28,7 +28,7 @@ def test_read_trips_csv(spark, tmp_out):
     assert len(df.columns) == 21 and "Extra_col" not in df.columns
     assert rows[0]["tip_amount"] == 2.0 and rows[0]["pickup_ts"].hour == 8
     assert rows[1]["passenger_count"] is None and rows[1]["rate_code"] == 2
-    assert rows[0]["trip_id"] is None
+    assert rows[0]["trip_id"] < 0 and rows[0]["trip_id"] != rows[1]["trip_id"]  # an id of its own
 
 
 def test_pretty_width_and_histogram():
@@ -80,3 +80,12 @@ def test_rank_selection_equals_percentile(spark):
     expect = df.agg(F.percentile("v", probs)).first()[0]
     got = stats.selected_quantiles(df, "v", probs, accuracy=100, limit=50)
     assert all(abs(a - b) <= 1e-9 * max(1.0, abs(b)) for a, b in zip(got, expect)), (got, expect)
+
+
+def test_csv_trips_without_ids_all_stay(spark, tmp_out):
+    from quarry.operators.trips import dedup_trips
+    from quarry.sources.tables import read_trips_csv
+
+    with open(f"{tmp_out}/trips.csv", "w") as out:
+        out.write("Tip_amount\n" + "1.5\n" * 5)
+    assert dedup_trips(read_trips_csv(spark, f"{tmp_out}/trips.csv", {"Tip_amount": "tip_amount"})).count() == 5

@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import bayes as NB
-from quarry.operators import sketches
 from quarry.plans import reviews as P
 from quarry.plans import reviews_sql as S
 from quarry.sources import text as io
@@ -133,14 +132,11 @@ def test_predictions_round_trip(spark, small_model, tmp_out):
     assert sorted(back.collect()) == sorted(pred.collect())
 
 
-def test_hyperloglog_close_to_exact(spark, sf001):
-    occ = NB.token_rows(P.review_current(spark, sf001), [], lowercase=True)
-    exact = occ.select(F.count_distinct("token")).first()[0]
-    est = sketches.approx_distinct(occ, "token").first()["est"]
-    assert abs(est - exact) <= 0.02 * exact
-    big = spark.range(0, 300_000).select(F.col("id").cast("string").alias("v"))
-    est = sketches.approx_distinct(big, "v").first()["est"]
-    assert abs(est - 300_000) <= 0.02 * 300_000
+def test_approximate_vocabulary_close_to_exact(spark, sf001):
+    words = NB.token_rows(P.review_current(spark, sf001), [], lowercase=True)
+    exact, total = words.select(F.count_distinct("token"), F.count("*")).first()
+    got = P.review_vocabulary_approx(spark, sf001).first()
+    assert abs(got.est_distinct - exact) <= 0.02 * exact and got.n_tokens == total
 
 
 def test_holdout_and_hotels_cover_everything(spark, sf001):
@@ -195,3 +191,9 @@ def test_more_review_jobs_match_sql(spark, request, which, job, sql):
 def test_holdout_accuracy_matches_sql(spark, request, which):
     data_dir = request.getfixturevalue(which)
     assert_same(P.nb_holdout_accuracy(spark, data_dir), data_dir, S.NB_HOLDOUT_ACCURACY_SQL)
+
+
+def test_long_review_id_is_refused(spark, tmp_out):
+    rows = spark.createDataFrame([("x" * 21, "text")], "review_id string, text string")
+    with pytest.raises(Exception, match="review id too long"):
+        io.write_reviews(rows, f"{tmp_out}/long")

@@ -36,3 +36,15 @@ def test_later_batch_replaces_row(spark):
                        F.col("t"))
     got = {r["k"]: r["v"] for r in upsert.read_table(spark, target, "k", schema).collect()}
     assert got == {1: "d", 2: "b"}
+
+
+def test_record_arriving_later_the_same_day_is_merged(spark, odd):
+    target = tempfile.mkdtemp(prefix="quarry-upsert-", dir="/tmp")
+    trips = read_table(spark, odd, "trips").filter("trip_id is not null and ingest_ts is not null")
+    P.upsert_trips(spark, trips, target)
+    last = trips.orderBy(F.desc("ingest_ts"), "trip_id").limit(1)
+    # Two made-up records of the same day: a new trip, and a change to a known one.
+    late = last.withColumn("trip_id", F.lit(-5).cast("long")).unionByName(last.withColumn("fare_amount", F.lit(77.5)))
+    got = {r.trip_id: r.fare_amount for r in P.upsert_trips(spark, late, target).collect()}
+    assert -5 in got and got[last.first().trip_id] == 77.5
+    assert len(got) == trips.select("trip_id").distinct().count() + 1

@@ -124,7 +124,13 @@ def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_of_each(docs: DataFrame) -> DataFrame:
     """The document with the smallest id of each group of near copies, with unchanged columns.
 
-    Rows that repeat the kept ``doc_id`` are reduced to one.
+    Different texts under one ``doc_id`` count as different documents, as do
+    those without an id, which come after all others.  Rows that repeat both
+    ``doc_id`` and text are reduced to one.
     """
-    others = near_copies(docs).filter("doc_id <> component_id").select(F.col("doc_id").alias("other_id")).distinct()
-    return docs.join(others, F.col("doc_id") == F.col("other_id"), "left_anti").dropDuplicates(["doc_id"])
+    key = F.xxhash64("doc_id", "text")
+    ids = docs.select(key.alias("key"), F.col("doc_id").alias("id")).distinct()
+    groups = near_copies(docs.select(key.alias("doc_id"), "text")).select(F.col("doc_id").alias("of_key"), "component_id").distinct()
+    stay = (groups.join(ids, F.col("of_key") == F.col("key")).groupBy("component_id")
+            .agg(F.min(F.struct(F.col("id").isNull(), "id", "key")).alias("first")).select(F.col("first.key").alias("stays")))
+    return docs.join(stay, key == F.col("stays"), "left_semi").dropDuplicates(["doc_id", "text"])

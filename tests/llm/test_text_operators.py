@@ -167,6 +167,15 @@ def test_large_groups_are_compared_in_blocks(spark):
     assert len(got) == 60 and {r.component_id for r in got} == {0}
 
 
+def test_one_of_each_keeps_texts_without_or_under_one_id(spark):
+    texts = [" ".join(words(60, seed)) for seed in range(5)]
+    near = texts[0] + " end"
+    rows = [(None, texts[0], "a", ""), (None, texts[1], "a", ""), (None, texts[1], "a", ""), (None, texts[2], "a", ""),
+            (7, texts[3], "a", ""), (7, texts[4], "a", ""), (7, texts[4], "a", ""), (9, near, "a", "")]
+    got = near_copies.one_of_each(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in got) == sorted([(9, near), (0, texts[1]), (0, texts[2]), (7, texts[3]), (7, texts[4])])
+
+
 def test_shared_passage_is_found_in_every_document(spark):
     passage = words(60, 9)
     rows = [(i, " ".join(words(100 + i, 50 + i) + passage + words(80, 90 + i)), "a", "") for i in range(6)]

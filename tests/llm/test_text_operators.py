@@ -218,6 +218,12 @@ def test_simhash_is_the_majority_of_bits(spark):
         assert sim % 2**64 == sum(1 << k for k in range(64) if 2 * sum(h >> k & 1 for h in hashes) > len(hashes))
 
 
+def test_short_lines_and_lines_without_spaces_are_cut_when_equal(spark):
+    rows = [(1, "ok\n\n春眠不覚暁処処聞啼鳥", "a", ""), (2, "new\n\nOK \n春眠不覚暁処処聞啼鳥", "a", ""), (3, "ok then", "a", "")]
+    got = {r.doc_id: r.text for r in fuzzy_lines.without_repeats(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {1: rows[0][1], 2: "new\n", 3: "ok then"}
+
+
 def test_one_occurrence_of_near_lines_stays(spark):
     line = words(80, 4)
     near = " ".join(line[:-1] + [line[-1] + "."])
@@ -225,7 +231,7 @@ def test_one_occurrence_of_near_lines_stays(spark):
             (4, " ".join(line).upper(), "a", ""), (5, None, "a", ""), (6, "", "a", "")]
     got = {r.doc_id: r.text for r in fuzzy_lines.without_repeats(spark.createDataFrame(rows, DOCS)).collect()}
     assert got[1] == rows[0][1] and got[3] == rows[2][1] and got[4] == "" and got[5] is None and got[6] == ""
-    assert got[2] in ("short one", rows[1][1])  # one changed word may move more bits than the blocks forgive
+    assert got[2] in ("", near)  # one changed word may move more bits than the blocks forgive
 
 
 def test_flow_prefers_first_uses():

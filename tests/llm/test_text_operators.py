@@ -9,7 +9,6 @@ import re
 import zlib
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -17,7 +16,6 @@ from tokenizers import Tokenizer
 from quarry.llm import (fuzzy_lines, line_frequency, mixing, near_copies, packing, passages, quality_model, token_files,
                         url_filter, vector_search)
 from quarry.llm.components import connected
-from quarry.llm.textarrays import word_hashes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, source string, spans string"
@@ -209,13 +207,38 @@ def test_search_recall_and_scores(spark, sf001):
     assert hits / total >= 0.9
 
 
-def test_simhash_is_the_majority_of_bits(spark):
-    lines = [" ".join(words(size, size)) for size in (1, 7, 249, 250, 400)] + ["", None]
-    got = [r.sim for r in spark.createDataFrame([(x,) for x in lines], "line string").coalesce(1).select(
-        fuzzy_lines.simhash(F.col("line")).alias("sim")).collect()]
-    for line, sim in zip(lines, got):
-        hashes = word_hashes(pa.array([line]))[0].tolist()
-        assert sim % 2**64 == sum(1 << k for k in range(64) if 2 * sum(h >> k & 1 for h in hashes) > len(hashes))
+def edit_distance(a, b):
+    row = np.arange(len(b) + 1)
+    codes = np.array([ord(c) for c in b])
+    for i, c in enumerate(a, 1):
+        best = np.concatenate(([i], np.minimum(row[1:] + 1, row[:-1] + (codes != ord(c)))))
+        row = np.minimum.accumulate(best - np.arange(len(best))) + np.arange(len(best))
+    return int(row[-1])
+
+
+def test_near_lines_of_all_lengths_are_found(spark):
+    pick, rows, near = random.Random(6), [], []
+    for i in range(400):
+        line = words(pick.randint(8, 80), 1000 + i)
+        other = list(line)
+        for at in pick.sample(range(len(line)), max(1, len(line) * (i % 3) // 10)):
+            other[at] = f"w{pick.randrange(10**6)}"
+        one, two = " ".join(line), " ".join(other)
+        rows += [(2 * i, one, "a", ""), (2 * i + 1, two, "a", "")]
+        if edit_distance(one, two) <= int(0.2 * max(len(one), len(two))):
+            near.append(2 * i + 1)
+    cut = {r.doc_id for r in fuzzy_lines.repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert len(near) > 350 and cut <= set(near) and len(cut) >= 0.98 * len(near)
+
+
+def test_all_lines_of_a_band_are_compared(spark):
+    """Pairs of near lines that all share one long phrase, which alone does not make them near."""
+    phrase, rows = " ".join(words(40, 70)), []
+    for i in range(60):
+        own = " ".join(words(40, 2000 + i))
+        rows += [(2 * i, f"{phrase} {own}", "a", ""), (2 * i + 1, f"{phrase} {own} end", "a", "")]
+    cut = {r.doc_id for r in fuzzy_lines.repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert cut == {2 * i + 1 for i in range(60)}
 
 
 def test_short_lines_and_lines_without_spaces_are_cut_when_equal(spark):
@@ -231,7 +254,7 @@ def test_one_occurrence_of_near_lines_stays(spark):
             (4, " ".join(line).upper(), "a", ""), (5, None, "a", ""), (6, "", "a", "")]
     got = {r.doc_id: r.text for r in fuzzy_lines.without_repeats(spark.createDataFrame(rows, DOCS)).collect()}
     assert got[1] == rows[0][1] and got[3] == rows[2][1] and got[4] == "" and got[5] is None and got[6] == ""
-    assert got[2] in ("", near)  # one changed word may move more bits than the blocks forgive
+    assert got[2] == ""
 
 
 def test_flow_prefers_first_uses():

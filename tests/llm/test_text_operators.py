@@ -207,13 +207,21 @@ def test_search_recall_and_scores(spark, sf001):
     assert hits / total >= 0.9
 
 
-def edit_distance(a, b):
-    row = np.arange(len(b) + 1)
-    codes = np.array([ord(c) for c in b])
-    for i, c in enumerate(a, 1):
-        best = np.concatenate(([i], np.minimum(row[1:] + 1, row[:-1] + (codes != ord(c)))))
-        row = np.minimum.accumulate(best - np.arange(len(best))) + np.arange(len(best))
-    return int(row[-1])
+def test_bounded_edit_distance():
+    pick = random.Random(3)
+    for _ in range(300):
+        one, other = ("".join(pick.choices("abc", k=pick.randint(0, 90))) for _ in range(2))
+        distance = edit_distance(one, other) if other else len(one)
+        assert fuzzy_lines.within(one, other, distance) and not fuzzy_lines.within(one, other, distance - 1)
+
+
+def test_long_lines_over_the_same_words_are_told_apart(spark):
+    pick = random.Random(8)
+    one, other = (" ".join(pick.choices(words(9, 1), k=1500)) for _ in range(2))
+    changed = one.split(" ")
+    changed[::50] = ["new"] * 30
+    rows = [(1, one, "a", ""), (2, other, "a", ""), (3, " ".join(changed), "a", "")]
+    assert [r.doc_id for r in fuzzy_lines.repeated_lines(spark.createDataFrame(rows, DOCS)).collect()] == [3]
 
 
 def test_near_lines_of_all_lengths_are_found(spark):

@@ -1,15 +1,11 @@
-"""Approximate nearest neighbours by cross-polytope hashing.
+"""Nearest neighbours by inner product.
 
-Each table turns unit vectors with three rounds of random signs and a fast
-Hadamard transform, and files them under the signed axis that they are nearest
-to.  Queries look into several axes of every table.  Candidates are ranked by
-their exact inner products.
+Queries and rows are dealt into blocks.  Each block of queries meets each block of
+rows in a task of its own, as one matrix product, and the best of all blocks stay.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,43 +14,18 @@ from pyspark.sql import functions as F
 from quarry.llm.common import read_table, settled
 
 
-def _rotated(vectors: np.ndarray, table: int) -> np.ndarray:
-    """Pseudo-random rotation of padded vectors, the same for a table number everywhere."""
-    n, width = vectors.shape
-    out = vectors
-    for signs in np.random.default_rng(table).choice([-1.0, 1.0], (3, width)):
-        out = out * signs
-        half = 1
-        while half < width:
-            out = out.reshape(n, -1, 2, half)
-            out = np.stack((out[:, :, 0] + out[:, :, 1], out[:, :, 0] - out[:, :, 1]), axis=2).reshape(n, width)
-            half *= 2
-        out = out / np.sqrt(width)
-    return out
-
-
-def nearest_axes(vectors: np.ndarray, table: int, probes: int) -> np.ndarray:
-    """The ``probes`` nearest signed axes of each vector, nearest first, as numbers below twice the padded width."""
-    width = 1 << max(0, vectors.shape[1] - 1).bit_length()
-    turned = _rotated(np.pad(vectors, ((0, 0), (0, width - vectors.shape[1]))), table)
-    both = np.concatenate((turned, -turned), axis=1)
-    return np.argsort(-both, axis=1, kind="stable")[:, :probes]
-
-
 def _matrix(column: pa.Array) -> np.ndarray:
     return np.asarray(column.flatten()).astype(np.float64).reshape(len(column), -1)
 
 
-def search(vectors: DataFrame, is_query: Column, k: int = 20, tables: int = 10, probes: int = 10,
-           block_rows: int = 20_000) -> DataFrame:
-    """The ``k`` nearest rows found for each query row, by inner product.
+def search(vectors: DataFrame, is_query: Column, k: int = 20, block_rows: int = 10_000) -> DataFrame:
+    """The ``k`` nearest rows, or all if there are fewer, for each query row, by inner product.
 
     ``vectors`` has ``vec_id`` (taken as unique; of a repeated id any one row
     counts) and ``embedding``, an array of numbers.  Vectors that are null,
     empty, zero or hold null or non-finite components take no part, nor do
     those of another width than most.  Returns ``query_id``, ``rank``,
-    ``vec_id`` and ``score``.  Every axis of a table is split into blocks of
-    about ``block_rows`` rows, so that a popular axis is searched by many tasks.
+    ``vec_id`` and ``score``.
     """
     values = F.transform("embedding", lambda x: x.cast("double"))
     sound = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(values, lambda x: x != 0)
@@ -64,30 +35,12 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, tables: int = 10,
     if usual is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     usable = settled(usable.filter(F.size("embedding") == usual["width"]))
-    blocks = max(1, -(-usable.count() // (block_rows * 8)))
-
-    def filed(depth: int):
-        def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                if not batch.num_rows:
-                    continue
-                units = _matrix(batch.column("embedding"))
-                units /= np.abs(units).max(axis=1, keepdims=True)
-                units /= np.linalg.norm(units, axis=1, keepdims=True)
-                for table in range(tables):
-                    axes = nearest_axes(units, table, depth)
-                    at = pa.array(np.repeat(np.arange(len(units)), depth))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(axes.size, table), pa.int32()), pa.array(axes.ravel().astype(np.int32)),
-                         batch.column("vec_id").take(at), batch.column("embedding").take(at)],
-                        ["table", "axis", "vec_id", "embedding"])
-        return rows
-
-    shape = "table int, axis int, vec_id long, embedding array<double>"
-    held = usable.select("vec_id", "embedding").mapInArrow(filed(1), shape).withColumn(
-        "block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
-    asked = (usable.filter("asks").select("vec_id", "embedding").mapInArrow(filed(probes), shape)
-             .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
+    rows, asks = usable.agg(F.count("*"), F.count_if("asks")).first()
+    row_blocks, query_blocks = (max(1, -(-n // block_rows)) for n in (rows, asks))
+    dealt = lambda blocks: F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
+    each = lambda blocks: F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    held = usable.select("vec_id", "embedding", dealt(row_blocks).alias("row_block"), each(query_blocks).alias("query_block"))
+    asked = usable.filter("asks").select("vec_id", "embedding", each(row_blocks).alias("row_block"), dealt(query_blocks).alias("query_block"))
 
     def best(queries: pa.Table, rows: pa.Table) -> pa.Table:
         found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
@@ -108,9 +61,9 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, tables: int = 10,
         q, v, s = (np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
         return pa.table({"query_id": pa.array(q, pa.int64()), "vec_id": pa.array(v, pa.int64()), "score": pa.array(s, pa.float64())})
 
-    key = ["table", "axis", "block"]
+    key = ["row_block", "query_block"]
     pairs = asked.groupBy(*key).cogroup(held.groupBy(*key)).applyInArrow(best, "query_id long, vec_id long, score double")
-    ranked = pairs.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).groupBy("query_id").agg(
+    ranked = pairs.groupBy("query_id").agg(
         F.slice(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("below"), "vec_id"))), 1, k).alias("best"))
     return ranked.select("query_id", F.posexplode("best").alias("at", "hit")).select(
         "query_id", (F.col("at") + 1).cast("int").alias("rank"), F.col("hit.vec_id").alias("vec_id"), (-F.col("hit.below")).alias("score"))

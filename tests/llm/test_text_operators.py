@@ -207,6 +207,26 @@ def test_search_recall_and_scores(spark, sf001):
     assert hits / total >= 0.9
 
 
+@pytest.mark.parametrize("size", [15, 400])
+def test_search_finds_all_neighbours_of_vectors_of_any_length(spark, size):
+    rng = np.random.default_rng(size)
+    vectors = rng.normal(size=(size, 16)) * rng.lognormal(0, 1, (size, 1))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in vector_search.search(table, F.col("vec_id") % 5 == 0, block_rows=50).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    assert found == {q: [i for i in np.argsort(-(vectors @ vectors[q])).tolist() if i != q][:20] for q in range(0, size, 5)}
+
+
+def edit_distance(a, b):
+    row = np.arange(len(b) + 1)
+    codes = np.array([ord(c) for c in b])
+    for i, c in enumerate(a, 1):
+        best = np.concatenate(([i], np.minimum(row[1:] + 1, row[:-1] + (codes != ord(c)))))
+        row = np.minimum.accumulate(best - np.arange(len(best))) + np.arange(len(best))
+    return int(row[-1])
+
+
 def test_bounded_edit_distance():
     pick = random.Random(3)
     for _ in range(300):

@@ -182,6 +182,16 @@ def test_shared_passage_is_found_in_every_document(spark):
     assert all(r.first_word <= 100 + r.doc_id + 5 and r.last_word >= 100 + r.doc_id + 54 for r in found)
 
 
+def test_exact_passage_is_found_between_documents_that_hold_its_phrases_elsewhere(spark):
+    passage = words(60, 9)
+    rows = [(i, " ".join(words(100, i) + passage + words(100, 500 + i)), "a", "") for i in (50, 51)]
+    for i in (*range(12), *range(90, 102)):
+        phrases = [words(60, 10_000 + 100 * i + at) + passage[at: at + 20] for at in range(0, 41, 10)]
+        rows.append((i, " ".join(sum(phrases, []) + words(60, 900 + i)), "a", ""))
+    found = {(r.doc_id, r.other_id) for r in passages.shared_passages(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == {(50, 51), (51, 50)}
+
+
 def test_compact_windows_cover_each_passage_once():
     values = np.random.default_rng(3).permutation(300).astype(np.uint64)
     centre, first, last = passages.compact_windows(values, 20)

@@ -133,7 +133,8 @@ def neighbours(words: DataFrame, block: int = 4096) -> DataFrame:
         return pa.table({"word": words.take(pa.array(of)), "n_near": pa.array(count, pa.int64()),
                          "near": words.take(pa.array(near)), "near_n": pa.array(column("n")[near], pa.int64())})
 
-    return (rows.groupBy("block", "i", "j").applyInArrow(compare, "word string, n_near long, near string, near_n long")
+    # Dealt by part: a shuffle by block alone would bring all parts of a large block to one task.
+    return (rows.repartition("block", "i", "j").groupBy("block", "i", "j").applyInArrow(compare, "word string, n_near long, near string, near_n long")
             .groupBy("word").agg(F.sum("n_near").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("m"), "near")).alias("best"))
             .select("word", "n_near", F.col("best.near").alias("near"), (-F.col("best.m")).alias("near_n")))
 

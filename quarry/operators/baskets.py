@@ -9,8 +9,9 @@ from quarry.functions.parsing import fields, is_blank
 
 
 # A valid line: comma-separated base-10 integers, each with optional spaces
-# around it.  One regex per line keeps validation inside generated code.
-VALID_LINE = r"^ *-?[0-9]+ *(, *-?[0-9]+ *)*\z"
+# around it.  One regex per line keeps validation inside generated code; the
+# possessive group never backtracks, so lines of any length need no deep stack.
+VALID_LINE = r"^ *-?[0-9]+ *(?:, *-?[0-9]+ *)*+\z"
 # A run of 19 or more digits may not fit in 64 bits; only such lines pay
 # for a per-field check.
 LONG_RUN = r"[0-9]{19}"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import baskets as B
 from quarry.operators import itemsets as I
+from quarry.operators import rules as R
 from quarry.session import checkpointed
 from quarry.sources.tables import read_table
 
@@ -115,15 +116,44 @@ def top_products(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "item", "n")
 
 
-def product_counts_approx(spark: SparkSession, data_dir: str, report: float = 0.005) -> DataFrame:
-    """Heavy-hitter products: those in at least ``report`` of all baskets.
+def product_counts_approx(spark: SparkSession, data_dir: str, report: float = 0.005, tracked: int = 1_000_000) -> DataFrame:
+    """Heavy-hitter products: those in at least ``report`` of all baskets, with estimated counts.
 
-    Counts come from a partially aggregated group-by, a mergeable summary
-    whose per-task state is one counter per distinct product of the task, so
-    they are exact and the reporting cut is the only approximation.
+    One pass over the baskets feeds a frequent-items sketch of at most
+    ``tracked`` counters, whatever the number of products.  Estimates are off by
+    at most 3.5 / (4/3 * tracked) of all item occurrences: under 0.001 of the
+    baskets while they hold 380 items on average.  Products are exact while
+    there are fewer than ``tracked``.
     """
-    baskets = valid_baskets(spark, data_dir)
-    n = baskets.count()
-    return (B.item_occurrences(baskets).groupBy("item").agg(F.count(F.lit(1)).alias("c"))
-            .filter(F.col("c") >= F.lit(report * n))
-            .select("item", F.col("c").cast("double").alias("est_n")))
+    seen = valid_baskets(spark, data_dir).select(F.posexplode("items").alias("p", "item")).agg(
+        F.count_if(F.col("p") == 0).alias("n"), F.expr(f"approx_top_k(item, {min(tracked, 100_000)}, {tracked})").alias("top"))
+    return (seen.select("n", F.inline("top")).filter(F.col("count") >= F.lit(report) * F.col("n"))
+            .select("item", F.col("count").cast("double").alias("est_n")))
+
+
+def basket_rules(spark: SparkSession, data_dir: str, s: float = DEFAULT_SUPPORT, c: float = 0.0) -> DataFrame:
+    """Association rules between products bought together, with confidence and lift."""
+    baskets = I.materialize(valid_baskets(spark, data_dir).select("basket_id", "items"))
+    return R.association_rules(I.apriori(baskets, s), baskets.count(), c)
+
+
+def basket_recommendations(spark: SparkSession, data_dir: str, s: float = DEFAULT_SUPPORT, k: int = 5) -> DataFrame:
+    """The products each basket lacks that its other products most strongly suggest."""
+    baskets = I.materialize(valid_baskets(spark, data_dir).select("basket_id", "items"))
+    rules = checkpointed(R.association_rules(I.apriori(baskets, s), baskets.count()))
+    return R.recommend(baskets, rules, k)
+
+
+def son_local_itemsets_by_size(spark: SparkSession, data_dir: str, s: float = DEFAULT_SUPPORT, chunks: int = 4) -> DataFrame:
+    """How many itemsets of each size are frequent in each chunk, to tune the support ratio before mining.
+
+    A chunk whose threshold is one basket or less would find every subset of
+    every basket; it is not mined and gives one row without size and count.
+    """
+    chunked = I.materialize(B.with_chunk(valid_baskets(spark, data_dir).select("basket_id", "items"), chunks))
+    thresholds = checkpointed(I.chunk_thresholds(chunked, s))
+    usable = thresholds.filter(F.col("min_count") > 1)
+    mined = I.mine(chunked.join(usable.select("chunk"), "chunk", "left_semi"), usable, groups=["chunk"])[0]
+    sizes = mined.groupBy("chunk", F.size("items").alias("size")).agg(F.count("*").alias("n"))
+    too_low = thresholds.filter(F.col("min_count") <= 1).select("chunk", F.lit(None).cast("int").alias("size"), F.lit(None).cast("long").alias("n"))
+    return sizes.unionByName(too_low)

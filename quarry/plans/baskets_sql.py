@@ -84,3 +84,24 @@ SELECT c.items, count(*) AS freq FROM c JOIN v ON list_has_all(v.items, c.items)
 FREQUENT_ITEMSETS_BY_STORE_SQL = f"""WITH RECURSIVE {_PARSED},
   {_frequent("store_id", "greatest(CAST(0.02 AS DOUBLE) * CAST(ng.n AS DOUBLE), CAST(5 AS DOUBLE))").strip()}
 SELECT g AS store_id, items, CAST(freq AS BIGINT) AS freq FROM fi"""
+
+_RULES = """
+  n AS (SELECT count(*) AS n FROM v),
+  m AS MATERIALIZED (SELECT items, freq FROM fi),
+  r AS MATERIALIZED (SELECT x.items AS antecedent, y.items AS consequent, CAST(z.freq AS BIGINT) AS freq,
+               z.freq / x.freq AS confidence, (z.freq / x.freq) / (y.freq / n.n) AS lift
+        FROM m z JOIN m x ON len(x.items) < len(z.items) AND list_has_all(z.items, x.items)
+             JOIN m y ON y.items = list_filter(z.items, lambda i: NOT list_contains(x.items, i)), n)"""
+
+BASKET_RULES_SQL = f"WITH RECURSIVE {_PARSED}, {_GLOBAL}, {_RULES} SELECT * FROM r"
+
+BASKET_RECOMMENDATIONS_SQL = f"""WITH RECURSIVE {_PARSED}, {_GLOBAL}, {_RULES},
+  a AS (SELECT basket_id, consequent[1] AS item, max(confidence) AS score
+        FROM v JOIN r ON len(consequent) = 1 AND list_has_all(items, antecedent) AND NOT list_contains(items, consequent[1])
+        GROUP BY 1, 2),
+  b AS (SELECT basket_id, CAST(row_number() OVER (PARTITION BY basket_id ORDER BY score DESC, item) AS INTEGER) AS rank,
+               item, score FROM a)
+SELECT * FROM b WHERE rank <= 5"""
+
+SON_LOCAL_ITEMSETS_BY_SIZE_SQL = f"""WITH RECURSIVE {_PARSED}, {_LOCAL}
+SELECT g AS chunk, CAST(len(items) AS INTEGER) AS size, count(*) AS n FROM fi GROUP BY 1, 2"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import baskets as B
 from quarry.operators import itemsets as I
+from quarry.operators import rules as R
 from quarry.plans import baskets as P
 from quarry.plans import baskets_sql as S
 from tests.compare import assert_same
@@ -155,6 +156,9 @@ MINING_SQL = [
     (P.itemset_support, S.ITEMSET_SUPPORT_SQL),
     (P.itemset_containment, S.ITEMSET_CONTAINMENT_SQL),
     (P.frequent_itemsets_by_store, S.FREQUENT_ITEMSETS_BY_STORE_SQL),
+    (P.basket_rules, S.BASKET_RULES_SQL),
+    (P.basket_recommendations, S.BASKET_RECOMMENDATIONS_SQL),
+    (P.son_local_itemsets_by_size, S.SON_LOCAL_ITEMSETS_BY_SIZE_SQL),
 ]
 
 
@@ -163,3 +167,51 @@ MINING_SQL = [
 def test_mining_matches_recursive_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(job(spark, data_dir), data_dir, sql)
+
+
+def test_long_line_parses(spark):
+    line = ",".join(str(10_000 + i % 7) for i in range(200_000))
+    df = spark.createDataFrame([(1, line), (2, line + ",x")], "basket_id long, line string")
+    got = {r["basket_id"]: (r["status"], r["items"]) for r in B.parse_basket_lines(df).collect()}
+    assert got == {1: ("valid", [10_000 + i for i in range(7)]), 2: ("invalid", None)}
+
+
+@pytest.mark.parametrize("least", [0.0, 0.7])
+def test_rules_and_recommendations_equal_brute_force(spark, least):
+    import random
+    pick = random.Random(3)
+    rows = [sorted(pick.sample(range(8), pick.randrange(1, 7))) for _ in range(60)] + [[7], [7], []]
+    n, counts = len(rows), brute_force(rows, 0.1)
+    expected = {}
+    for z, freq in counts.items():
+        for size in range(1, len(z)):
+            for x in combinations(z, size):
+                y = tuple(i for i in z if i not in x)
+                if freq / counts[x] >= least:
+                    expected[x, y] = (freq, freq / counts[x], freq / counts[x] / (counts[y] / n))
+    df = small_df(spark, rows)
+    rules = R.association_rules(I.apriori(df, 0.1), n, least)
+    got = {(tuple(r["antecedent"]), tuple(r["consequent"])): tuple(r)[2:] for r in rules.collect()}
+    assert got == expected and len(got) > 20
+
+    best = []
+    for basket, items in enumerate(rows):
+        scores = {}
+        for (x, y), (_, confidence, _) in expected.items():
+            if len(y) == 1 and set(x) <= set(items) and y[0] not in items:
+                scores[y[0]] = max(confidence, scores.get(y[0], 0))
+        ranked = sorted((-c, item) for item, c in scores.items())[:3]
+        best += [(basket, i + 1, item, -c) for i, (c, item) in enumerate(ranked)]
+    assert sorted(tuple(r) for r in R.recommend(df, rules, 3).collect()) == best
+
+
+def test_too_low_support_is_reported_not_mined(spark, sf0001):
+    rows = P.son_local_itemsets_by_size(spark, sf0001, s=0.001).collect()
+    assert sorted(tuple(r) for r in rows) == [(c, None, None) for c in range(4)]
+
+
+def test_sketch_with_few_counters_keeps_heavy_products(spark, sf001):
+    exact = {r["item"]: r["n"] for r in P.product_counts(spark, sf001).collect()}
+    got = {r["item"]: r["est_n"] for r in P.product_counts_approx(spark, sf001, report=0.05, tracked=1500).collect()}
+    n = P.valid_baskets(spark, sf001).count()
+    assert {i for i, c in exact.items() if c >= 0.06 * n} <= set(got)

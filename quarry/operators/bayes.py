@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import REVIEW_STOP_WORDS, tokens
+from quarry.session import checkpointed
 
 # Heads and their two classes: (marked, other).  A raw label is the marked
 # class only when it equals it exactly; anything else (case, spaces, NULL) is
@@ -155,12 +156,32 @@ def train(training: DataFrame, prior_lines: DataFrame,
     ``training``: text plus binarized heads, one row per document;
     ``prior_lines``: the binarized label lines the priors count.
     """
-    vocab = vocabulary_counts(training, stop_words, heads)
+    # Written once: the totals, the likelihoods and each scoring job's word filter read it again.
+    vocab = checkpointed(vocabulary_counts(training, stop_words, heads))
     totals = class_totals(vocab, heads)
     return NaiveBayesModel(priors_dict(class_priors(prior_lines, heads)),
                            smoothed_likelihoods(vocab, totals, alpha, heads), heads)
 
 
+FILTER_WORDS = 1 << 17
+
+
+def drop_unknown(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Rows whose ``token`` may be in ``vocabulary``; nearly all others are dropped without a shuffle.
+
+    The vocabulary becomes a Bloom filter of ``FILTER_WORDS`` 64-bit words, at most
+    2 MB however many tokens it has: a token's hash picks one word and three of
+    its bits.
+    """
+    h = F.xxhash64("token")
+    bit = lambda shift: F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(h, shift).bitwiseAND(F.lit(63)).cast("int"))
+    bits = bit(20).bitwiseOR(bit(30)).bitwiseOR(bit(40))
+    word = F.pmod(h, F.lit(FILTER_WORDS)).cast("int")
+    known = vocabulary.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_known"))
+    return (rows.withColumns({"_word": word, "_bits": bits}).join(F.broadcast(known), "_word")
+            .filter(F.col("_known").bitwiseAND(F.col("_bits")) == F.col("_bits")).select(rows.columns))
+
+
 def _log2_prior(p: float | None) -> Column:
     return F.lit(math.log2(p) if p else None).cast("double")
 
@@ -172,7 +193,7 @@ def scores_wide(docs: DataFrame, model: NaiveBayesModel, key: str = "review_id",
     Unknown tokens are skipped; a document without a known token keeps the
     prior alone; a class with prior 0 scores NULL.
     """
-    counted = (token_rows(docs, [key], lowercase=lowercase)
+    counted = (drop_unknown(token_rows(docs, [key], lowercase=lowercase), model.likelihoods)
                .groupBy(key, "token").agg(F.count(F.lit(1)).alias("_c")))
     cls = classes(model.heads)
     sums = (counted.join(model.likelihoods, "token")

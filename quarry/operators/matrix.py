@@ -57,28 +57,70 @@ def invalid_lines(parsed: DataFrame) -> DataFrame:
 
 
 def canonical(cells: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """One cell per coordinate, summing repeated entries (a zero sum is kept)."""
-    return cells.groupBy(*by, "i", "j").agg(F.sum("v").alias("v"))
+    """One cell per coordinate, summing repeated entries (a zero sum is kept).
+
+    Only a total beyond 64 bits overflows, whatever its parts add up to on the way.
+    """
+    return cells.groupBy(*by, "i", "j").agg(F.sum(F.col("v").cast("decimal(38,0)")).cast("long").alias("v"))
+
+
+# Pairs of cells that one task should multiply for a single inner index.
+PAIRS_PER_PART = 1 << 24
+# Cells of B that one part of a heavy inner index may hold.
+CELLS_PER_PART = 1 << 12
+# Heavy inner indexes are shipped to every task while there are at most this many.
+BROADCAST_KEYS = 1_000_000
+
+
+def split_heavy_keys(a: DataFrame, b: DataFrame, pairs: int = PAIRS_PER_PART,
+                     cells: int = CELLS_PER_PART) -> tuple[DataFrame, DataFrame]:
+    """Add ``pa`` and ``pb`` to both sides, so that a join on ``k, pa, pb`` spreads heavy inner indexes.
+
+    The A cells of an index with too many pairs are dealt into parts, and so
+    are its B cells when they are many; each part of one side meets each part
+    of the other once.  All other indexes stay whole.
+    """
+    n_a = a.groupBy("k").agg(F.count(F.lit(1)).alias("n_a"))
+    n_b = b.groupBy("k").agg(F.count(F.lit(1)).alias("n_b"))
+    parts_b = F.ceil(F.col("n_b") / cells)
+    parts_a = F.ceil(F.col("n_a") * F.least("n_b", F.lit(cells)) / pairs)
+    heavy = (n_a.join(n_b, "k").filter(F.col("n_a").cast("double") * F.col("n_b") > pairs)
+             .select("k", parts_a.cast("int").alias("_parts_a"), parts_b.cast("int").alias("_parts_b")).persist())
+    if heavy.count() <= BROADCAST_KEYS:
+        heavy = F.broadcast(heavy)
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        own_parts, other_parts = (F.coalesce(F.col(f"_parts_{p}"), F.lit(1)) for p in (own, other))
+        return (side.join(heavy, "k", "left")
+                .withColumns({f"p{own}": F.pmod(F.xxhash64(*side.columns), own_parts).cast("int"),
+                              f"p{other}": F.explode(F.sequence(F.lit(0), other_parts - 1))})
+                .drop("_parts_a", "_parts_b"))
+
+    return dealt(a, "a", "b"), dealt(b, "b", "a")
 
 
 def partial_products(a: DataFrame, b: DataFrame, broadcast_b: bool = False,
-                     keep_ids: str | None = None) -> DataFrame:
+                     keep_ids: str | None = None, pairs_per_part: int = PAIRS_PER_PART) -> DataFrame:
     """Every product of an A cell and a B cell sharing the inner index.
 
     Output ``(i, k, j, v)``; with ``keep_ids`` naming an id column present on
     both sides, also ``a_<id>`` and ``b_<id>``.  The join is an equi-join on
-    k.  A hot inner index is split by adaptive execution's skew handling;
-    ``broadcast_b`` ships B to every task instead, which the caller enables
-    only after checking B's size.
+    k, where an index with more than ``pairs_per_part`` products is dealt to
+    several tasks; ``broadcast_b`` ships B to every task instead, which the
+    caller enables only after checking B's size.
     """
     left = a.select(*([F.col(keep_ids).alias(f"a_{keep_ids}")] if keep_ids else []),
                     F.col("i"), F.col("j").alias("k"), F.col("v").alias("av"))
     right = b.select(*([F.col(keep_ids).alias(f"b_{keep_ids}")] if keep_ids else []),
                      F.col("i").alias("k"), F.col("j"), F.col("v").alias("bv"))
+    keys = ["k"]
     if broadcast_b:
         right = F.broadcast(right)
+    else:
+        left, right = split_heavy_keys(left, right, pairs_per_part)
+        keys += ["pa", "pb"]
     ids = [f"a_{keep_ids}", f"b_{keep_ids}"] if keep_ids else []
-    return (left.join(right, "k")
+    return (left.join(right, keys)
             .select(*ids, "i", "k", "j", (F.col("av") * F.col("bv")).alias("v")))
 
 
@@ -90,16 +132,13 @@ def sum_cells(products: DataFrame) -> DataFrame:
     return products.groupBy("i", "j").agg(F.sum(F.col("v").cast("decimal(38,0)")).cast("long").alias("v"))
 
 
-def matmul(a: DataFrame, b: DataFrame, broadcast_b: bool = False, hint: str | None = None) -> DataFrame:
+def matmul(a: DataFrame, b: DataFrame, broadcast_b: bool = False) -> DataFrame:
     """Sparse product of two cell DataFrames ``(i, j, v)``.
 
     A cell exists when at least one pair of cells meets on the inner index,
-    even if its sum is 0; coordinates without a pair are absent.  ``hint``
-    (``merge``, ``shuffle_hash``) forces a join strategy when the caller
-    knows better than the planner; ``broadcast_b`` ships B to every task.
+    even if its sum is 0; coordinates without a pair are absent.
+    ``broadcast_b`` ships B to every task.
     """
-    if hint and not broadcast_b:
-        b = b.hint(hint)
     return sum_cells(partial_products(a, b, broadcast_b))
 
 

@@ -64,7 +64,16 @@ def train_test_split(df: DataFrame, key: str, seed: int | str = 42,
 def first_in_order(df: DataFrame, n: int | None, order: str = "pos") -> DataFrame:
     """The first ``n`` rows by ``order`` (all when ``n`` is None), ranked from 1.
 
-    The limit is a distributed top-n (each task keeps n rows).
+    ``order`` holds different whole numbers from 0.  A limit is a distributed
+    top-n (each task keeps n rows); without one, rows are numbered within
+    stretches of ``order`` and the stretches' sizes are added up.
     """
-    head = df if n is None else df.orderBy(order).limit(n)
-    return head.withColumn("rank", F.row_number().over(Window.orderBy(order)).cast("int"))
+    if n is not None:
+        head = df.orderBy(order).limit(n)
+        return head.withColumn("rank", F.row_number().over(Window.orderBy(order)).cast("int"))
+    placed = df.withColumn("_b", F.floor(F.col(order) / ROWS_PER_BUCKET))
+    counts = placed.groupBy("_b").agg(F.count(F.lit(1)).alias("_c"))
+    offsets = counts.select("_b", (F.sum("_c").over(Window.orderBy("_b")) - F.col("_c")).alias("_off"))
+    within = Window.partitionBy("_b").orderBy(order)
+    return (placed.join(F.broadcast(offsets), "_b")
+            .withColumn("rank", F.col("_off") + F.row_number().over(within)).drop("_b", "_off"))

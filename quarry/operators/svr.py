@@ -7,8 +7,9 @@ objective ``½|w|² + C Σ max(|y - z·w| - ε, 0)`` (Smola and Schölkopf, 2004
 the intercept unpenalized) is minimized by iteratively reweighted least
 squares.  Each iteration is one Spark pass: every task builds the partial
 Gram matrix ``Σ (a+b) z zᵀ`` and vector ``Σ (a(y-ε) + b(y+ε)) z`` of its
-rows with NumPy, and the driver adds them and solves an (m+1)-square
-system.  Driver state is O(m²) numbers whatever the row count.
+rows with NumPy, tasks add those up in groups until few are left, and the
+driver solves an (m+1)-square system.  Driver state is O(m²) numbers whatever
+the number of rows and partitions.
 
 Features and target are standardized with the fitting rows' mean and sample
 standard deviation (a constant column is left unscaled), and predictions
@@ -27,6 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 EIGEN_FLOOR = 1e-8
+# Partial matrices that one task adds up, and that the driver receives at most.
+FAN_IN = 32
 WEIGHT_FLOOR = 1e-6
 
 
@@ -77,6 +80,25 @@ def complete_rows(df: DataFrame, features: Sequence[str], target: str | None) ->
     return df.filter(cond)
 
 
+SUMS = "g array<double>, h array<double>, loss double"
+
+
+def added_up(parts: DataFrame, n: int) -> DataFrame:
+    """At most ``FAN_IN`` rows with the sums of the ``n`` rows of ``parts``, one for each task of the last step."""
+    def add(batches):
+        total = None
+        for pdf in batches:
+            for g, h, loss in zip(pdf["g"], pdf["h"], pdf["loss"]):
+                total = (g, h, loss) if total is None else (total[0] + g, total[1] + h, total[2] + loss)
+        if total is not None:
+            yield pd.DataFrame({"g": [total[0]], "h": [total[1]], "loss": [total[2]]})
+
+    while n > FAN_IN:
+        n = -(-n // FAN_IN)
+        parts = parts.repartition(n).mapInPandas(add, SUMS)
+    return parts
+
+
 def fit(df: DataFrame, features: Sequence[str], target: str, cost: float = 1.0,
         epsilon: float = 0.1, gamma: float | None = None, landmarks: int = 256, seed: int = 42,
         max_iter: int = 40, tol: float = 1e-2) -> SVRModel:
@@ -109,6 +131,7 @@ def _fit(rows, features, target, cost, epsilon, gamma, m, seed, max_iter, tol) -
                      np.zeros(T.shape[1] + 1), 0)
     k = T.shape[1] + 1
     sc = rows.sparkSession.sparkContext
+    n_parts = rows.select(F.spark_partition_id()).distinct().count()
     state = sc.broadcast((model.mean, model.scale, model.landmarks, model.transform, gamma, y_mean, y_scale))
 
     def partial_sums(weights: np.ndarray | None):
@@ -138,7 +161,7 @@ def _fit(rows, features, target, cost, epsilon, gamma, m, seed, max_iter, tol) -
                 h += z.T @ (a * (y - epsilon) + b * (y + epsilon))
             yield pd.DataFrame({"g": [G.ravel().tolist()], "h": [h.tolist()], "loss": [loss]})
 
-        parts = rows.mapInPandas(run, "g array<double>, h array<double>, loss double").collect()
+        parts = added_up(rows.mapInPandas(run, SUMS), n_parts).collect()
         bw.unpersist()
         G = sum(np.array(p["g"]).reshape(k, k) for p in parts)
         h = sum(np.array(p["h"]) for p in parts)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import REVIEW_STOP_WORDS
 from quarry.operators import bayes as NB
+from quarry.operators import neural
 from quarry.operators.stats import top_k_per_group
 from quarry.sources.tables import read_table
 
@@ -94,7 +95,7 @@ def review_vocabulary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     there are.
     """
     words = NB.token_rows(review_current(spark, data_dir), [], lowercase=True)
-    return words.agg(F.hll_sketch_estimate(F.hll_sketch_agg("token", 16)).alias("est_distinct"),
+    return words.agg(F.hll_sketch_estimate(F.hll_sketch_agg("token", 16)).cast("double").alias("est_distinct"),
                      F.count(F.lit(1)).alias("n_tokens"))
 
 
@@ -147,26 +148,47 @@ def nb_classify_lowercase(spark: SparkSession, data_dir: str) -> DataFrame:
     return nb_classify(spark, data_dir, lowercase=True)
 
 
+def holdout_split(spark: SparkSession, data_dir: str, fold: int = 5) -> tuple[DataFrame, DataFrame]:
+    """Labelled reviews to train on, and those held out: the ones whose current line_no ``fold`` divides."""
+    data = labelled(review_current(spark, data_dir), latest_labels(spark, data_dir))
+    held = (F.col("line_no") % fold) == 0
+    return data.filter(~held), data.filter(held)
+
+
+def accuracy(predicted: DataFrame, truth: DataFrame) -> DataFrame:
+    """``head, n_test, n_correct, accuracy`` of predictions against labelled reviews."""
+    truth = truth.select("review_id", *[F.col(h).alias(f"t_{h}") for h in NB.HEADS])
+    rows = [F.struct(F.lit(h).alias("head"), (F.col(h) == F.col(f"t_{h}")).alias("ok")) for h in NB.HEADS]
+    return (predicted.join(truth, "review_id").select(F.inline(F.array(*rows))).groupBy("head")
+            .agg(F.count(F.lit(1)).alias("n_test"), F.count_if("ok").alias("n_correct"))
+            .withColumn("accuracy", F.col("n_correct") / F.col("n_test")))
+
+
 def nb_holdout_accuracy(spark: SparkSession, data_dir: str, fold: int = 5) -> DataFrame:
     """Accuracy per head, training on four fifths of labelled reviews and testing on the rest.
 
     A review is held out when the line_no of its current row is divisible by
     ``fold``.  Priors count every label line of the training reviews.
     """
-    data = labelled(review_current(spark, data_dir), latest_labels(spark, data_dir))
-    held = (F.col("line_no") % fold) == 0
-    train_docs, test_docs = data.filter(~held), data.filter(held)
+    train_docs, test_docs = holdout_split(spark, data_dir, fold)
     prior_lines = review_label_lines(spark, data_dir).join(
         train_docs.select("review_id"), "review_id", "left_semi")
     model = NB.train(train_docs, prior_lines)
-    predicted = NB.classify(test_docs.select("review_id", "text"), model)
-    truth = test_docs.select("review_id", F.col("veracity").alias("t_veracity"),
-                             F.col("sentiment").alias("t_sentiment"))
-    joined = predicted.join(truth, "review_id")
-    rows = [F.struct(F.lit(h).alias("head"), (F.col(h) == F.col(f"t_{h}")).alias("ok")) for h in NB.HEADS]
-    return (joined.select(F.inline(F.array(*rows))).groupBy("head")
-            .agg(F.count(F.lit(1)).alias("n_test"), F.count_if("ok").alias("n_correct"))
-            .withColumn("accuracy", F.col("n_correct") / F.col("n_test")))
+    return accuracy(NB.classify(test_docs.select("review_id", "text"), model), test_docs)
+
+
+def review_neural_net(spark: SparkSession, data_dir: str, fold: int = 5) -> DataFrame:
+    """Labels that a neural network trained on the other labelled reviews gives the held-out fifth."""
+    train_docs, test_docs = holdout_split(spark, data_dir, fold)
+    return neural.classify(test_docs, neural.train(train_docs, NB.HEADS), NB.HEADS)
+
+
+def review_model_accuracy(spark: SparkSession, data_dir: str, fold: int = 5) -> DataFrame:
+    """Held-out accuracy per head of the neural network beside that of Naive Bayes."""
+    _, test_docs = holdout_split(spark, data_dir, fold)
+    network = accuracy(review_neural_net(spark, data_dir, fold), test_docs).withColumnRenamed("accuracy", "neural_net")
+    bayes = nb_holdout_accuracy(spark, data_dir, fold).select("head", F.col("accuracy").alias("naive_bayes"))
+    return network.join(bayes, "head").select("head", "n_test", "neural_net", "naive_bayes")
 
 
 def hotel_review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import stats
+from quarry.operators import seasonal, stats
 from quarry.operators import trips as T
 from quarry.sources.tables import read_table
 
@@ -214,6 +216,11 @@ def zone_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
                     "mean_tip_percent"))
 
 
+def zone_demand_forecast(spark: SparkSession, data_dir: str, first_day: datetime = datetime(2015, 9, 24)) -> DataFrame:
+    """Expected pickups per zone and hour in the week from ``first_day``, from the valid trips before it."""
+    return seasonal.forecast_week(trips_valid(spark, data_dir), "pu_location_id", "pickup_ts", first_day)
+
+
 def upsert_trips(spark: SparkSession, trips: DataFrame, target: str) -> DataFrame:
     """Merge trip records into ``target`` one arrival day at a time, in order.
 

@@ -71,3 +71,11 @@ def test_sample_without_size_keeps_every_training_row(spark, sf001):
     assert everything.count() == train.count()
     ranks = sorted(r["rank"] for r in everything.select("rank").collect())
     assert ranks == list(range(1, len(ranks) + 1))
+
+
+def test_partial_sums_are_added_by_tasks(spark):
+    parts = spark.range(0, 2500, numPartitions=50).selectExpr("array(double(id), 1d) AS g", "array(double(2 * id)) AS h", "0.5d AS loss")
+    for n in (2500, 20):  # many partial sums, and few enough to take as they are
+        rows = svr.added_up(parts.limit(n), n).collect()
+        assert len(rows) <= svr.FAN_IN
+        assert np.isclose(sum(r["loss"] for r in rows), n / 2) and sum(r["g"][1] for r in rows) == n

@@ -100,6 +100,19 @@ def trips_clean(spark: SparkSession, args) -> None:
     by_rule.unionByName(by_fence).write.mode("overwrite").parquet(f"{args.output}/removed")
 
 
+def trips_report(spark: SparkSession, args) -> None:
+    """The whole analysis of a trip CSV: cleaned trips, figures, distance histogram and the tip model's fit."""
+    from quarry.operators import stats
+    from quarry.plans import report, tipmodel
+
+    clean, figures = report.analyse_file(spark, args.input, dict(c.split("=", 1) for c in args.column))
+    clean.write.mode("overwrite").parquet(f"{args.output}/clean")
+    figures.write.mode("overwrite").parquet(f"{args.output}/figures")
+    written = spark.read.parquet(f"{args.output}/clean")
+    stats.histogram(written, "trip_distance", "0.1").write.mode("overwrite").parquet(f"{args.output}/distance_histogram")
+    tipmodel.model_quality(tipmodel.split_clean(written)).write.mode("overwrite").parquet(f"{args.output}/tip_model")
+
+
 def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="quarry", description=__doc__)
     p.add_argument("--master", default=None, help="Spark master (default: the session's)")
@@ -133,6 +146,12 @@ def parser() -> argparse.ArgumentParser:
     s = sub.add_parser("trips-clean", help="rule and fence cleaning with removed rows kept")
     s.add_argument("input"), s.add_argument("output")
     s.set_defaults(run=trips_clean)
+
+    s = sub.add_parser("trips-report", help="clean, summarize and model the trips of a CSV file")
+    s.add_argument("input"), s.add_argument("output")
+    s.add_argument("--column", action="append", default=[], metavar="THEIRS=OURS",
+                   help="a column of the file and its name in the trip table; repeat for each")
+    s.set_defaults(run=trips_report)
     return p
 
 

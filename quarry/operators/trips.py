@@ -82,9 +82,9 @@ def with_percent(df: DataFrame, part: str = "tip_amount", whole: str = "total_am
     return df.withColumn(name, percent_of(part, whole))
 
 
-def typed_trips(trips: DataFrame) -> DataFrame:
-    """Distinct trips with duration, pickup hour and tip percentage added."""
-    return (dedup_trips(trips)
+def typed_trips(trips: DataFrame, distinct: bool = True) -> DataFrame:
+    """Trips with duration, pickup hour and tip percentage added; one per trip_id if ``distinct``."""
+    return ((dedup_trips(trips) if distinct else trips)
             .transform(with_duration).transform(with_hour).transform(with_percent)
             .select(*TYPED_COLUMNS))
 

@@ -16,7 +16,7 @@ from quarry.operators import stats
 from quarry.operators import trips as T
 from quarry.plans import tipmodel
 from quarry.plans import trips as trip_plans
-from quarry.sources.tables import read_table
+from quarry.sources.tables import has_ids, read_table, read_trips_csv
 
 SCHEMA = "section string, metric string, value double"
 
@@ -28,6 +28,42 @@ def _long(df: DataFrame, section: str, metric_col: str, value_cols: list[str]) -
     return df.select(F.inline(F.array(*rows)))
 
 
+def trip_figures(typed: DataFrame, valid: DataFrame, clean: DataFrame) -> DataFrame:
+    """``section, item, value``: line counts of each cleaning step, distance per hour, and the airport profile.
+
+    ``typed``, ``valid`` and ``clean`` are the same trips before cleaning, after
+    the rules and after the fences.  Hours without trips are left out; without
+    airport trips their number is 0 and the other airport figures are NULL.
+    """
+    def figures(df: DataFrame, section: str, items: dict[str, str]) -> DataFrame:
+        return df.select(F.inline(F.array(*[F.struct(F.lit(section).alias("section"), F.lit(i).alias("item"), F.col(c).cast("double").alias("value"))
+                                            for i, c in items.items()])))
+
+    out = None
+    for name, rows in (("read", typed), ("valid", valid), ("clean", clean)):
+        part = figures(rows.agg(F.count(F.lit(1)).alias("n")), "lines", {name: "n"})
+        out = part if out is None else out.unionByName(part)
+    hourly = stats.group_stats(clean, "hour_of_day", "trip_distance")
+    for figure in ("mean", "median"):
+        out = out.unionByName(hourly.select(F.lit(f"{figure}_distance").alias("section"), F.col("hour_of_day").cast("string").alias("item"),
+                                            F.col(f"{figure}_trip_distance").alias("value")))
+    profile = trip_plans.profile_of(T.airport_trips(clean))
+    return out.unionByName(figures(profile, "airport", {c: c for c in ("n", "mean_total", "mean_distance", "top_payment_type", "peak_hour")}))
+
+
+def analyse_file(spark: SparkSession, path: str, columns: dict[str, str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Load and clean the trips of a CSV file; return the cleaned trips and their :func:`trip_figures`.
+
+    ``columns`` maps the file's column names to those of the trip table.  In a
+    file without trip ids each line is one trip, equal lines included.
+    """
+    trips = read_trips_csv(spark, path, columns)
+    typed = T.typed_trips(trips, distinct=has_ids(spark, path, columns)).persist(StorageLevel.MEMORY_AND_DISK)
+    valid = T.drop_invalid(typed)
+    clean = T.drop_outliers(valid, trip_plans.fences_of(valid))
+    return clean, trip_figures(typed, valid, clean)
+
+
 def taxi_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaning, summaries, histogram, hourly and airport profiles and the tip model."""
     raw = read_table(spark, data_dir, "trips")
@@ -39,7 +75,7 @@ def taxi_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [("rows_read", raw.count()), ("distinct_trips", typed.count()),
               ("rule_valid", valid.count()), ("clean", clean.count())]
     parts = [spark.createDataFrame([("cleaning", k, float(v)) for k, v in counts], SCHEMA),
-             spark.createDataFrame([("fences", f"{c}.{side}", float(v)) for c, (lo, hi) in fences.items()
+             spark.createDataFrame([("fences", f"{c}.{side}", v) for c, (lo, hi) in fences.items()
                                     for side, v in (("lo", lo), ("hi", hi))], SCHEMA)]
     summary = stats.numeric_summary(valid, T.FENCE_COLUMNS)
     parts.append(_long(summary, "summary", "column", ["min", "q1", "median", "mean", "q3", "max"]))

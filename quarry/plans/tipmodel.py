@@ -22,29 +22,34 @@ SAMPLE_SIZE = 10_000
 HIGH_TIP = 70.0
 
 
-def modelling_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def modelling_rows(clean: DataFrame) -> DataFrame:
     """Cleaned trips not paid in cash (NULL payment type kept), with tip percentage."""
-    return (T.non_cash_trips(trip_plans.trips_clean(spark, data_dir))
+    return (T.non_cash_trips(clean)
             .select("trip_id", "payment_type", "tip_amount", "fare_amount", "total_amount",
                     T.percent_of("tip_amount", "total_amount").alias("tip_percent")))
 
 
 def tip_percent_non_cash(spark: SparkSession, data_dir: str) -> DataFrame:
     """The modelling table: tip as a percentage of the total for non-cash cleaned trips."""
-    return modelling_rows(spark, data_dir)
+    return modelling_rows(trip_plans.trips_clean(spark, data_dir))
 
 
-def split_rows(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Modelling rows with ``split`` and ``pos``, checkpointed to the shared folder."""
+def split_clean(clean: DataFrame, seed: int = SEED) -> DataFrame:
+    """Modelling rows of cleaned trips with ``split`` and ``pos``, checkpointed to the shared folder."""
     # The split counts the rows, counts them per bucket and numbers them:
     # three passes over rows that took a cleaning pipeline to produce.
-    rows = modelling_rows(spark, data_dir).persist()
+    rows = modelling_rows(clean).persist()
     try:
         return checkpointed(sampling.train_test_split(rows, "trip_id", seed))
     finally:
         rows.unpersist()
 
 
+def split_rows(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """:func:`split_clean` of the cleaned trip table."""
+    return split_clean(trip_plans.trips_clean(spark, data_dir), seed)
+
+
 def trip_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact 75/25 split ordered by the MD5 of '42:' + trip_id."""
     return split_rows(spark, data_dir).select("trip_id", "split", "pos")
@@ -92,7 +97,12 @@ def tip_svr_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """R² of the kernel SVR on the training sample and on every test row."""
-    split = split_rows(spark, data_dir)
+    return model_quality(split_rows(spark, data_dir))
+
+
+def model_quality(split: DataFrame) -> DataFrame:
+    """``split, n, r2`` of the kernel SVR that the split's training sample gives."""
+    spark = split.sparkSession
     model, sample = fit_model(split)
     train = svr.predict(svr.complete_rows(sample, FEATURES, TARGET), model)
     test = svr.predict(svr.complete_rows(split.filter(F.col("split") == "test"), FEATURES, TARGET), model)

@@ -86,6 +86,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def has_ids(spark: SparkSession, path: str, rename: dict | None = None) -> bool:
+    """Whether a trip CSV with a header has a column of trip ids."""
+    return "trip_id" in {(rename or {}).get(c, c) for c in spark.read.option("header", True).csv(path).columns}
+
+
 def read_trips_csv(spark: SparkSession, path: str, rename: dict | None = None) -> DataFrame:
     """Read a trip CSV with a header into the declared trip schema.
 

@@ -89,3 +89,16 @@ def test_nb_cli(spark, tmp_out):
     got = sorted(read_text(f"{tmp_out}/pred"))
     assert got == [f"{pad('t1')} truthful positive", f"{pad('t2')} deceptive negative",
                    f"{pad('t3')} truthful positive", f"{pad('t4')} truthful positive"]
+
+
+def test_trips_report_cli_on_a_file_without_ids(spark, odd, tmp_out):
+    raw = spark.read.parquet(os.path.join(odd, "trips.parquet"))
+    (raw.drop("trip_id", "ingest_ts").withColumnRenamed("pickup_ts", "Pickup time").coalesce(1)
+     .write.option("header", True).csv(f"{tmp_out}/csv"))
+    cli.trips_report(spark, cli.parser().parse_args(["trips-report", f"{tmp_out}/csv", f"{tmp_out}/out", "--column", "Pickup time=pickup_ts"]))
+    read = lambda name: spark.read.parquet(f"{tmp_out}/out/{name}")
+    figures = {(r["section"], r["item"]): r["value"] for r in read("figures").collect()}
+    assert figures["lines", "read"] == raw.count() > TP.trips_typed_load(spark, odd).count()
+    assert figures["lines", "clean"] == read("clean").count() == read("distance_histogram").agg(F.sum("n")).first()[0]
+    fit = {r["split"]: r["r2"] for r in read("tip_model").collect()}
+    assert fit["train"] > 0.5 and fit["test"] > 0.5

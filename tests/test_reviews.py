@@ -197,3 +197,22 @@ def test_long_review_id_is_refused(spark, tmp_out):
     rows = spark.createDataFrame([("x" * 21, "text")], "review_id string, text string")
     with pytest.raises(Exception, match="review id too long"):
         io.write_reviews(rows, f"{tmp_out}/long")
+
+
+def test_network_beats_the_commonest_label(spark, sf001):
+    train_docs, test_docs = P.holdout_split(spark, sf001)
+    predicted = P.review_neural_net(spark, sf001)
+    assert predicted.count() == test_docs.count() >= 100
+    for head in NB.HEADS:
+        common = train_docs.groupBy(head).count().orderBy(F.desc("count")).first()[0]
+        baseline = test_docs.filter(F.col(head) == common).count() / test_docs.count()
+        right = {r["head"]: r["accuracy"] for r in P.accuracy(predicted, test_docs).collect()}
+        assert right[head] >= baseline + 0.1
+
+
+def test_only_known_words_pass_the_filter(spark):
+    known = spark.createDataFrame([(f"k{i}",) for i in range(3000)], "token string")
+    rows = spark.createDataFrame([(i, f"{c}{i}") for i in range(3000) for c in "ku"], "n int, token string")
+    kept = [r["token"] for r in NB.drop_unknown(rows, known).collect()]
+    assert {f"k{i}" for i in range(3000)} <= set(kept) and len(kept) < 3030
+    assert NB.drop_unknown(rows, known.limit(0)).count() == 0

@@ -30,49 +30,90 @@ def complete_bin(room: int, lengths: list[int], counts: Mapping[int, int], effor
     a perfect filling is found, or when all smaller pieces together cannot beat
     the incumbent.  After ``effort`` branches the incumbent stands.
     """
-    used: dict[int, int] = {}
     best, waste, steps = [], room, 0
 
-    def search(room: int, top: int, chosen: list[int]) -> None:
+    def search(room: int, at: int, chosen: list[tuple[int, int]]) -> None:
+        """Fill ``room`` with pieces of the lengths up to place ``at``."""
         nonlocal best, waste, steps
         if room < waste:
-            best, waste = chosen[:], room
-        at = bisect_right(lengths, min(room, top)) - 1
+            best, waste = chosen, room
+        at = min(at, bisect_right(lengths, room) - 1)
         while at >= 0 and waste and steps < effort:
             length = lengths[at]
-            at -= 1
-            if counts[length] <= used.get(length, 0):
-                continue
-            steps += 1
             # With only pieces up to this length, the rest of the room may be out of reach.
-            if at < 8 and room - sum(x * (counts[x] - used.get(x, 0)) for x in lengths[: at + 2]) >= waste:
+            if at < 8 and room - sum(x * counts[x] for x in lengths[: at + 1]) >= waste:
                 return
-            used[length] = used.get(length, 0) + 1
-            chosen.append(length)
-            search(room - length, length, chosen)
-            chosen.pop()
-            used[length] -= 1
+            at -= 1
+            for times in range(min(counts[length], room // length), 0, -1):
+                steps += 1
+                search(room - times * length, at, [*chosen, (length, times)])
+                if not waste or steps >= effort:
+                    return
+
+    search(room, len(lengths) - 1, [])
+    return [length for length, times in best for _ in range(times)]
 
-    search(room, room, [])
-    return best
 
+def fillings(lengths: list[int], left: Mapping[int, int], capacity: int) -> list[list[int]]:
+    """Undominated fillings around the largest piece, least waste first.
 
-def plan_packing(counts: Mapping[int, int], capacity: int) -> list[tuple[list[int], int]]:
-    """Fillings and how many sequences get each; together they hold every piece once."""
+    There is one for each second piece that fits, completed with least waste.
+    A filling that another piece would still fit is dominated and left out.
+    """
+    largest = lengths[-1]
+    left = {**left, largest: left[largest] - 1}
+    found = []
+    for second in lengths[: bisect_right(lengths, capacity - largest)]:
+        if left[second]:
+            room = capacity - largest - second
+            below = {**left, second: left[second] - 1}
+            rest = complete_bin(room, lengths[: bisect_right(lengths, second)], below)
+            taken = {n: rest.count(n) for n in rest}
+            if not any(below[n] > taken.get(n, 0) for n in lengths[: bisect_right(lengths, room - sum(rest))]):
+                found.append([largest, second, *rest])
+    return sorted(found, key=sum, reverse=True) or [[largest]]
+
+
+def plan_packing(counts: Mapping[int, int], capacity: int, effort: int = 4_000_000) -> list[tuple[list[int], int]]:
+    """Fillings and how many sequences get each; together they hold every piece once.
+
+    Branch and bound over fillings.  The first plan gives each largest piece the
+    filling of least waste, as often as the pieces allow.  Unless it needs no more
+    sequences than the total length does, plans follow that depart from it in
+    one place, then in two, four and eight.  A branch ends when its waste
+    rules out a better plan, and the search when about ``effort`` lengths have
+    been looked at; the best plan so far then stands.
+    """
     left = {n: c for n, c in counts.items() if c > 0}
-    lengths, plan = sorted(left), []
-    while lengths:
-        left[lengths[-1]] -= 1
-        filling = [lengths[-1], *complete_bin(capacity - lengths[-1], lengths, left)]
-        left[lengths[-1]] += 1
-        need = {n: filling.count(n) for n in filling}
-        times = min(left[n] // k for n, k in need.items())
-        plan.append((filling, times))
-        for n, k in need.items():
-            left[n] -= k * times
-            if not left[n]:
-                del lengths[bisect_right(lengths, n) - 1]
-    return plan
+    total = sum(n * c for n, c in left.items())
+    best, fewest = None, sum(left.values()) + 1
+    for departures in (0, 1, 2, 4, 8):
+        branches = [(left, 0, total, departures, None)]
+        while branches and fewest > -(-total // capacity) and (effort > 0 or best is None):
+            left_now, used, rest, may_depart, plan = branches.pop()
+            if used + -(-rest // capacity) >= fewest:
+                continue
+            if not left_now:
+                best, fewest = plan, used
+                continue
+            lengths = sorted(left_now)
+            effort -= len(lengths)
+            if may_depart:
+                effort -= len(lengths) ** 2
+                options = fillings(lengths, left_now, capacity)
+            else:
+                largest = lengths[-1]
+                options = [[largest, *complete_bin(capacity - largest, lengths, {**left_now, largest: left_now[largest] - 1})]]
+            for i, filling in reversed(list(enumerate(options))):
+                need = {n: filling.count(n) for n in filling}
+                times = min(left_now[n] // k for n, k in need.items())
+                after = {n: c - need.get(n, 0) * times for n, c in left_now.items() if c > need.get(n, 0) * times}
+                branches.append((after, used + times, rest - times * sum(filling), may_depart - (i > 0), (filling, times, plan)))
+    steps = []
+    while best:
+        filling, times, best = best
+        steps.append((filling, times))
+    return steps[::-1]
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.session import shared_root, table_path
 
@@ -21,6 +22,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def wrapped(docs: DataFrame) -> DataFrame:
+    """Each row of ``docs`` as one struct ``row``, so that its columns clash with no name used beside them."""
+    return docs.select(F.struct("*").alias("row"))
+
+
 def settled(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and go on from there.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import SPACES, read_table, settled
+from quarry.llm.common import SPACES, read_table, settled, wrapped
 
 
 def words_of(text: Column) -> Column:
@@ -81,13 +81,14 @@ def judge_lines(facts: DataFrame, least: int = 20, share: float = 0.001, least_l
 
     Returns ``doc_id``, ``lost_words``, ``frequent_keys`` and ``depleted``: true
     when less than ``least_left`` of the words remain.  Documents that lose no
-    line are left out.  Repeated ids are judged together.
+    line are left out.  Rows that repeat an id are judged together, by the words of all of them.
     """
     often = frequent_lines(facts, least, share).withColumnRenamed("source", "host").drop("n_docs")
-    lines = facts.select("doc_id", "source", "n_words", F.explode("lines").alias("line")).select("*", "line.key", "line.words")
-    return (lines.join(often.withColumnRenamed("key", "often"), (F.col("key") == F.col("often")) & F.col("source").eqNullSafe(F.col("host")))
-            .groupBy("doc_id").agg(F.sum("words").alias("lost_words"), F.collect_set("key").alias("frequent_keys"),
-                                   F.max("n_words").alias("of"))
+    lines = facts.select("doc_id", "source", F.explode("lines").alias("line")).select("*", "line.key", "line.words")
+    words = facts.groupBy(F.col("doc_id").alias("of_id")).agg(F.sum("n_words").alias("of"))
+    lost = (lines.join(often.withColumnRenamed("key", "often"), (F.col("key") == F.col("often")) & F.col("source").eqNullSafe(F.col("host")))
+            .groupBy("doc_id").agg(F.sum("words").alias("lost_words"), F.collect_set("key").alias("frequent_keys")))
+    return (lost.join(words, F.col("doc_id") == F.col("of_id"))
             .select("doc_id", "lost_words", "frequent_keys",
                     (F.col("of") - F.col("lost_words") < least_left * F.col("of")).alias("depleted")))
 
@@ -98,9 +99,10 @@ def remove_frequent_lines(docs: DataFrame, **limits: float) -> DataFrame:
     A document that loses no line keeps its text unchanged, null included.
     """
     judged = judge_lines(settled(text_facts(docs)), **limits).withColumnRenamed("doc_id", "judged_id")
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("frequent_keys", line_key(line))), "\n")
-    return (docs.join(judged, F.col("doc_id") == F.col("judged_id"), "left").filter(~F.coalesce("depleted", F.lit(False)))
-            .withColumn("text", F.when(F.col("frequent_keys").isNull(), F.col("text")).otherwise(kept)).select(docs.columns))
+    kept = F.array_join(F.filter(F.split("row.text", "\n"), lambda line: ~F.array_contains("frequent_keys", line_key(line))), "\n")
+    text = F.when(F.col("frequent_keys").isNull(), F.col("row.text")).otherwise(kept)
+    return (wrapped(docs).join(judged, F.col("row.doc_id") == F.col("judged_id"), "left").filter(~F.coalesce("depleted", F.lit(False)))
+            .select(*(text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns)))
 
 
 def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:

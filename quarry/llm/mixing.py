@@ -15,7 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import read_table, settled
+from quarry.llm.common import read_table, settled, wrapped
 from quarry.llm.line_frequency import words_of
 
 REPEATS = 3
@@ -171,5 +171,5 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def remix(docs: DataFrame) -> DataFrame:
     """The documents of the mix, each as often as it is taken, with unchanged columns."""
     taken = mixed(docs)[0].groupBy(F.col("doc_id").alias("taken_id"), F.col("source").alias("taken_source")).agg(F.max("times").alias("times"))
-    return (docs.join(taken, F.col("doc_id").eqNullSafe(F.col("taken_id")) & F.col("source").eqNullSafe(F.col("taken_source")))
-            .filter("times > 0").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("times")))).select(docs.columns))
+    return (wrapped(docs).join(taken, F.col("row.doc_id").eqNullSafe(F.col("taken_id")) & F.col("row.source").eqNullSafe(F.col("taken_source")))
+            .filter("times > 0").select("row", F.explode(F.sequence(F.lit(1).cast("long"), F.col("times")))).select("row.*"))

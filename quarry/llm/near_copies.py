@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import read_table, settled, text_slices
+from quarry.llm.common import read_table, settled, text_slices, wrapped
 from quarry.llm.components import connected
 from quarry.llm.textarrays import mix, shingle_sets
 
@@ -133,4 +133,5 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     groups = near_copies(docs.select(key.alias("doc_id"), "text")).select(F.col("doc_id").alias("of_key"), "component_id").distinct()
     stay = (groups.join(ids, F.col("of_key") == F.col("key")).groupBy("component_id")
             .agg(F.min(F.struct(F.col("id").isNull(), "id", "key")).alias("first")).select(F.col("first.key").alias("stays")))
-    return docs.join(stay, key == F.col("stays"), "left_semi").dropDuplicates(["doc_id", "text"])
+    own = F.xxhash64("row.doc_id", "row.text")
+    return wrapped(docs).join(stay, own == F.col("stays"), "left_semi").select("row.*").dropDuplicates(["doc_id", "text"])

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import by_slices, read_table, settled
+from quarry.llm.common import by_slices, read_table, settled, wrapped
 from quarry.llm.textarrays import shingle_hashes, text_bytes, word_hashes
 
 _KINDS = np.zeros(256, np.int64)  # 0 other, then lower, upper, digit, blank, line break, stop, mark, non-ASCII
@@ -194,4 +194,4 @@ def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFra
     """
     poor = (scored_statistics(docs, labels).groupBy("doc_id").agg(F.max("score").alias("score"))
             .filter(F.col("score") < least).select(F.col("doc_id").alias("poor_id")))
-    return docs.join(poor, F.col("doc_id").eqNullSafe(F.col("poor_id")), "left_anti")
+    return wrapped(docs).join(poor, F.col("row.doc_id").eqNullSafe(F.col("poor_id")), "left_anti").select("row.*")

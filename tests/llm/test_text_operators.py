@@ -7,6 +7,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quarry.llm import (fuzzy_lines, line_frequency, mixing, near_copies, packing, passages, quality_model, token_files,
-                        url_filter, vector_search)
+                        tokens, url_filter, vector_search)
 from quarry.llm.components import connected
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -115,6 +116,24 @@ def plain_ids(name, texts, end):
     return [np.array([*e.ids, end], "<u4") for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_ids_equal_the_tokenizers_for_any_white_space(name):
+    pick = random.Random(12)
+    gaps = [" ", " ", " ", "\n", "\u00a0", "\u00a0 ", " \u00a0", "  ", "\t", "\r\n", "\u2003", "\u3000", "\x1c", "\x85", "\n\n", " \n"]
+    parts = ["a", "Word", "don't", "1", "0", "...", "É", "e\u0301", "日本", "<|endoftext|>", "x0y", "\u200b", "🙂", "\0"]
+    texts = ["".join(pick.choice(gaps) * pick.randrange(2) + pick.choice(parts) for _ in range(pick.randrange(30))) + pick.choice(["", *gaps]) for _ in range(4000)]
+    texts += ["\u00a0 Hello", "Hello\u00a0", "\u00a0", " ", "\n", "", None]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    coder = tokens.WordEncoder(path)
+    for at in range(0, len(texts), 500):
+        part = texts[at: at + 500]
+        ids, bounds = coder.encode(part)
+        for i, text in enumerate(part):
+            assert ids[bounds[i]: bounds[i + 1]].tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids, repr(text)
+
+
 def test_token_files_hold_the_tokenizers_ids(spark, sf001):
     texts = sorted(texts_of(spark, sf001).items())
     before, want = 0, []
@@ -137,6 +156,43 @@ def test_packing_is_whole_gapless_and_tight(spark, sf001):
     assert max(ends.values()) <= 4096 and len(ends) <= -(-sum(ends.values()) // 4096) + 1
 
 
+def fewest_bins(pieces, capacity):
+    """The least number of bins for a few pieces, by trying every place for each."""
+    best = len(pieces)
+
+    def place(i, rooms):
+        nonlocal best
+        if len(rooms) >= best:
+            return
+        if i == len(pieces):
+            best = len(rooms)
+            return
+        for room in {r for r in rooms if r >= pieces[i]}:
+            j = rooms.index(room)
+            place(i + 1, rooms[:j] + [room - pieces[i]] + rooms[j + 1:])
+        place(i + 1, rooms + [capacity - pieces[i]])
+
+    place(0, [])
+    return best
+
+
+def test_plans_need_the_fewest_sequences():
+    def sequences(counts, capacity):
+        plan, placed = packing.plan_packing(counts, capacity), Counter()
+        for filling, times in plan:
+            assert sum(filling) <= capacity
+            placed.update({n: filling.count(n) * times for n in filling})
+        assert placed == Counter(counts)
+        return sum(times for _, times in plan)
+
+    assert sequences({2048: 50, 1843: 50, 1638: 50, 1024: 100, 1433: 150}, 4096) == 150
+    assert sequences({1: 10**7, 4096: 3}, 4096) == 3 + -(-10**7 // 4096) and sequences({}, 4096) == 0
+    pick = random.Random(5)
+    for _ in range(150):
+        pieces = [pick.randrange(15, 70) for _ in range(9)]
+        assert sequences(Counter(pieces), 100) == fewest_bins(sorted(pieces, reverse=True), 100), pieces
+
+
 def shingles(text, width):
     found = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text))
     return {tuple(found[i: i + width]) for i in range(max(1, len(found) - width + 1))} if found else set()
@@ -326,3 +382,21 @@ def test_odd_and_empty_tables(spark, odd_docs, name):
         assert {r.doc_id for r in got} == {1, 2, 3, 4, 5, 6}
     if name == "copies":
         assert {r.doc_id: r.component_id for r in got} == {1: 1, 2: 2, 3: 3, 4: 4, 5: 5, 6: 5}
+
+
+@pytest.mark.parametrize("name", ["lines", "mix", "rules", "quality", "one_of_each"])
+def test_columns_of_the_caller_keep_their_values(spark, name):
+    names = ["poor_id", "depleted", "frequent_keys", "cut_lines", "stays", "times", "copy", "taken_id", "score", "row", "key", "of.x"]
+    rows = spark.createDataFrame([(i, " ".join(words(40, 300 + i)), "a") for i in range(6)], "doc_id long, text string, source string")
+    docs = rows.select("*", *[F.concat(F.lit(n), "doc_id").alias(n) for n in names])
+    got = (OPERATORS | {"one_of_each": near_copies.one_of_each})[name](docs).collect()
+    assert {r.doc_id for r in got} == set(range(6))
+    assert all(r[n] == f"{n}{r.doc_id}" for r in got for n in names)
+
+
+def test_repeated_rows_are_judged_like_one(spark):
+    # Every document holds the same line; it makes up 40 of 100 words in the last one, which is given twice.
+    line = " ".join(words(40, 9))
+    rows = [(i, line + "\n" + " ".join(words(80, 900 + i)), "a", "") for i in range(30)] + [(99, line + "\n" + " ".join(words(60, 8)), "a", "")] * 2
+    got = line_frequency.remove_frequent_lines(spark.createDataFrame(rows, DOCS)).collect()
+    assert len(got) == 32 and not any(line in r.text for r in got)

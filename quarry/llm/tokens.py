@@ -18,6 +18,18 @@ _CUT = re.compile(r"(?<=\S)(?= \S)")
 _WORDS = 1_500_000  # words remembered by each worker process
 
 
+class _Places(dict):
+    """A place for each word in order of first use; ``fresh`` lists words that have only just got theirs."""
+
+    def __init__(self):
+        self.fresh: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        at = self[word] = len(self)
+        self.fresh.append(word)
+        return at
+
+
 class WordEncoder:
     """Token ids of texts under the tokenizer in ``path``, without special tokens.
 
@@ -38,39 +50,43 @@ class WordEncoder:
         self._clear()
 
     def _clear(self) -> None:
-        self._index: dict[str, int] = {}
+        self._index, self._used = _Places(), 0
         self._ids = np.empty(1 << 16, np.uint32)
-        self._starts = np.zeros(1 << 16, np.int64)
+        self._starts, self._lengths = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
 
     def _plain(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _add(self, words: list[str]) -> None:
-        """Encode new words and remember their ids."""
+    def _add(self, words: list[str], first: int) -> None:
+        """Encode new words, whose places begin at ``first``, and remember their ids."""
+        if first + len(words) > len(self._starts):
+            self._starts, self._lengths = (np.resize(a, 2 * (first + len(words))) for a in (self._starts, self._lengths))
         mark, mark_id = self._mark or ("", -1)
         sign = mark.strip() or mark
-        odd = [w for w in words if sign in w] if mark else words
+
+        def joins(word: str) -> bool:
+            # White space other than one leading space could merge with the mark beside it.
+            parts = word.split()
+            return bool(mark) and sign not in word and len(parts) == 1 and word in (parts[0], " " + parts[0])
+
+        rest = [i for i, w in enumerate(words) if joins(w)]
+        odd = sorted(set(range(len(words))).difference(rest))
         if odd:
-            found = self._plain(odd)
-            self._store(odd, np.fromiter(chain.from_iterable(found), np.uint32),
+            found = self._plain([words[i] for i in odd])
+            self._store(first + np.array(odd), np.fromiter(chain.from_iterable(found), np.uint32),
                         np.fromiter(map(len, found), np.int64, len(found)))
-        rest = [w for w in words if sign not in w] if mark else []
-        for i in range(0, len(rest), 1000):
-            part = rest[i: i + 1000]
-            ids = np.array(self._plain([mark.join(part) + mark])[0], np.uint32)
+        for i in range(0, len(rest), 200):
+            part = rest[i: i + 200]
+            ids = np.array(self._plain([mark.join([words[j] for j in part]) + mark])[0], np.uint32)
             marks = np.flatnonzero(ids == mark_id)
-            self._store(part, ids[ids != mark_id], np.diff(marks, prepend=-1) - 1)
-
-    def _store(self, words: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
-        at, to = len(self._index), len(self._index) + len(words)
-        n = int(self._starts[at])
-        if to >= len(self._starts):
-            self._starts = np.resize(self._starts, 2 * to)
-        if n + len(ids) > len(self._ids):
-            self._ids = np.resize(self._ids, 2 * (n + len(ids)))
-        self._starts[at + 1: to + 1] = n + np.cumsum(lengths)
-        self._ids[n: n + len(ids)] = ids
-        self._index.update(zip(words, range(at, to)))
+            self._store(first + np.array(part), ids[ids != mark_id], np.diff(marks, prepend=-1) - 1)
+
+    def _store(self, places: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> None:
+        n, self._used = self._used, self._used + len(ids)
+        if self._used > len(self._ids):
+            self._ids = np.resize(self._ids, 2 * self._used)
+        self._ids[n: self._used] = ids
+        self._starts[places], self._lengths[places] = n + np.cumsum(lengths) - lengths, lengths
 
     @staticmethod
     def _pieces(text: str) -> list[str]:
@@ -83,15 +99,14 @@ class WordEncoder:
     def encode(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids, one text after the other, and where each text's ids begin (one entry more than texts)."""
         pieces = [self._pieces(text or "") for text in texts]
-        new = set(chain.from_iterable(pieces)).difference(self._index)
-        if len(self._index) + len(new) > _WORDS and self._index:
+        if len(self._index) > _WORDS:
             self._clear()
-            new = set(chain.from_iterable(pieces))
-        self._add(list(new))
+        known = len(self._index)
         counts = np.fromiter(map(len, pieces), np.int64, len(pieces))
         at = np.fromiter(map(self._index.__getitem__, chain.from_iterable(pieces)), np.int64, int(counts.sum()))
-        starts = self._starts[at]
-        lengths = self._starts[at + 1] - starts
+        fresh, self._index.fresh = self._index.fresh, []
+        self._add(fresh, known)
+        starts, lengths = self._starts[at], self._lengths[at]
         ends = np.concatenate(([0], np.cumsum(lengths)))
         ids = self._ids[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], lengths)]
         return ids, ends[np.concatenate(([0], np.cumsum(counts)))]

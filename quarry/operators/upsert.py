@@ -1,61 +1,21 @@
-"""Keyed upserts into a table folder, safe to rerun.
-
-Each batch is written to its own ``batch=<seq>`` folder holding the batch's
-latest row per key, and is committed by a marker file once the write has
-finished.  Reading the table keeps, per key, the row of the highest
-committed batch — a later record replaces an earlier one.  Rewriting a
-batch replaces its folder, so applying a batch again, or the same records
-in a new batch, leaves the table unchanged, and an interrupted batch is
-simply redone on the next run.
-"""
+"""Keyed upserts: merge records into a table, one row per key."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import path_exists, write_marker
-
-
-def _committed(target: str, seq: int) -> str:
-    return f"{target}/_commits/{seq:012d}"
-
-
-def is_committed(spark: SparkSession, target: str, seq: int) -> bool:
-    """Whether batch ``seq`` has been fully merged into ``target``."""
-    return path_exists(spark, _committed(target, seq))
 
+def upsert(table: DataFrame | None, records: DataFrame, key: str, order: Column) -> DataFrame:
+    """``table`` with ``records`` merged: of the rows that share ``key``, the one with the largest ``order``.
 
-def commits(spark: SparkSession, target: str) -> dict[int, str]:
-    """Number and signature of every committed batch: one short line each."""
-    if not path_exists(spark, f"{target}/_commits"):
-        return {}
-    lines = (r.value.partition(" ") for r in spark.read.text(f"{target}/_commits").collect())
-    return {int(seq): signature for seq, _, signature in lines}
-
-
-def merge_batch(spark: SparkSession, target: str, batch: DataFrame, seq: int, key: str,
-                order: Column, signature: str = "") -> None:
-    """Merge ``batch`` as batch number ``seq``; a committed number is skipped.
-
-    ``signature`` is kept with the commit, for callers that tell batches apart
-    by their content.
+    Of rows equal in ``order`` a record replaces the table's row.  Merging the
+    same records again leaves the table as it is, so a run that stopped can
+    simply be repeated.  A NULL key is a key like any other.
     """
-    if is_committed(spark, target, seq):
-        return
-    cols = [c for c in batch.columns if c != key]
-    latest = (batch.groupBy(key).agg(F.max_by(F.struct(*cols), order).alias("_r"))
-              .select(key, *[F.col(f"_r.{c}").alias(c) for c in cols]))
-    latest.write.mode("overwrite").parquet(f"{target}/data/batch={seq}")
-    write_marker(spark, _committed(target, seq), f"{seq} {signature}")
-
-
-def read_table(spark: SparkSession, target: str, key: str, schema) -> DataFrame:
-    """The merged table: one row per key, from its latest committed batch."""
-    if not path_exists(spark, f"{target}/data"):
-        return spark.createDataFrame([], schema)
-    commits = spark.read.text(f"{target}/_commits").select(F.split("value", " ")[0].cast("long").alias("batch"))
-    data = spark.read.parquet(f"{target}/data").join(F.broadcast(commits), "batch", "left_semi")
-    cols = [c for c in data.columns if c not in (key, "batch")]
-    return (data.groupBy(key).agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_r"))
-            .select(key, *[F.col(f"_r.{c}").alias(c) for c in cols]))
+    rows = records.withColumn("_new", F.lit(1))
+    if table is not None:
+        rows = table.withColumn("_new", F.lit(0)).unionByName(rows)
+    others = [c for c in records.columns if c != key]
+    return (rows.groupBy(key).agg(F.max_by(F.struct(*others), F.struct(order, "_new")).alias("_last"))
+            .select(*[F.col(key) if c == key else F.col(f"_last.{c}").alias(c) for c in records.columns]))

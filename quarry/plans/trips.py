@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import seasonal, stats
 from quarry.operators import trips as T
+from quarry.operators.upsert import upsert
 from quarry.sources.tables import read_table
 
 
@@ -221,39 +222,14 @@ def zone_demand_forecast(spark: SparkSession, data_dir: str, first_day: datetime
     return seasonal.forecast_week(trips_valid(spark, data_dir), "pu_location_id", "pickup_ts", first_day)
 
 
-def upsert_trips(spark: SparkSession, trips: DataFrame, target: str) -> DataFrame:
-    """Merge trip records into ``target`` one arrival day at a time, in order.
-
-    Batches are the days of ``ingest_ts``, records without one first; within a
-    batch the last-arrived record of a trip wins.  A rerun skips a day whose
-    records are all committed.  When a day has other records than before, they
-    are merged as a further batch of that day.
-    """
-    from quarry.operators import upsert
-
-    day_of = F.to_date("ingest_ts")
-    content = F.concat_ws("-", F.count(F.lit(1)), F.sum(F.xxhash64(*trips.columns).cast("decimal(38,0)")))
-    done = upsert.commits(spark, target)
-    for day, signature in trips.groupBy(day_of.alias("d")).agg(content).orderBy("d").collect():
-        first = int(day.strftime("%Y%m%d")) * 1000 if day else 0
-        earlier = {seq: s for seq, s in done.items() if first <= seq < first + 1000}
-        if signature in earlier.values():
-            continue
-        start = F.lit(day).cast("timestamp_ntz")
-        batch = trips.filter((F.col("ingest_ts") >= start) & (F.col("ingest_ts") < start + F.expr("interval 1 day"))
-                             if day else F.col("ingest_ts").isNull())
-        upsert.merge_batch(spark, target, batch, max(earlier, default=first - 1) + 1, "trip_id",
-                           F.coalesce("ingest_ts", F.lit("1970-01-01").cast("timestamp_ntz")), signature)
-    return upsert.read_table(spark, target, "trip_id", trips.schema).select(*trips.columns)
+def upsert_trips(table: DataFrame | None, trips: DataFrame) -> DataFrame:
+    """The trip table with newly arrived records merged by trip_id; the last to arrive stays."""
+    return upsert(table, trips, "trip_id", F.coalesce("ingest_ts", F.lit("1970-01-01").cast("timestamp_ntz")))
 
 
 def trips_dedup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip table after merging every record by trip_id, in arrival order."""
-    from quarry.session import input_signature, job_folder, table_path
-
-    src = table_path(data_dir, "trips")
-    target = job_folder(spark, "trips_upsert", input_signature(spark, src))
-    return upsert_trips(spark, read_table(spark, data_dir, "trips"), target)
+    return upsert_trips(None, read_table(spark, data_dir, "trips"))
 
 
 def trip_removal_reasons(spark: SparkSession, data_dir: str) -> DataFrame:

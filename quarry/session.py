@@ -58,7 +58,7 @@ def shared_root(spark: SparkSession) -> str:
             "SparkContext.setCheckpointDir) to a folder every executor can reach")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
-    return root.rstrip("/")
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
@@ -75,11 +75,13 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def job_folder(spark: SparkSession, job: str, *key_parts: object) -> str:
     """A stable folder under the shared root for one job and its inputs.
 
-    The same job over the same inputs maps to the same folder, which is what
-    lets a rerun resume from the work already committed there.
+    The same job over the same inputs maps to the same folder, also in another
+    session with the same checkpoint folder, which is what lets a rerun resume
+    from the work already committed there.
     """
     digest = hashlib.sha1("|".join(str(p) for p in key_parts).encode()).hexdigest()[:16]
-    return f"{shared_root(spark)}/quarry/{job}/{digest}"
+    # Spark adds a folder of its own for each session to the checkpoint folder it is given.
+    return f"{shared_root(spark).rpartition('/')[0]}/quarry/{job}/{digest}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -90,16 +92,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small marker file through Hadoop (atomic enough for commits)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(hpath, True)
-    out.write(bytearray(text.encode()))
-    out.close()
-
-
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` inside a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")

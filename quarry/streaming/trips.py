@@ -66,9 +66,16 @@ HOURLY_PARTIALS = ("window_start timestamp_ntz, n bigint, dist_sum double, dist_
                    "n_late bigint, batch int")
 
 
-def hourly_stream(spark: SparkSession, source: str, folder: str, max_files: int | None = None) -> None:
+def hourly_stream(spark: SparkSession, source: str, folder: str, max_files: int | None = None,
+                  disorder: str | None = None) -> None:
     """Run the hourly-count stream, writing per-batch partial counts per window.
 
+    ``disorder`` is an interval such as ``1 hour``: how far a record's arrival
+    time can lie behind the newest one already read.  With it, each window is
+    emitted as soon as no record to come can be on time for it.  Without it
+    nothing is known of the records to come, and windows are final only when
+    the feed has ended: see :func:`end_feed`.
+
     Lateness is judged by arrival time: a trip is late when its ingest_ts is
     more than two hours after the end of its pickup hour.  That verdict
     depends only on the record, never on batch timing, so partial counts can
@@ -91,7 +98,8 @@ def hourly_stream(spark: SparkSession, source: str, folder: str, max_files: int
                         F.count_if(F.col("_late")).alias("n_late")))
         write_batch(partial, f"{folder}/partials", batch_id)
         write_batch(batch.agg(F.max("ingest_ts").alias("max_ingest")), f"{folder}/progress", batch_id)
-        emit_closed(spark, folder, batch_id)
+        if disorder is not None:
+            emit_closed(spark, folder, batch_id, disorder)
 
     run_available(trips, sink, f"{folder}/checkpoint")
 
@@ -111,9 +119,10 @@ def _sum_partials(parts: DataFrame) -> DataFrame:
 
 
 CLOSED = "window_start timestamp_ntz, n bigint, mean_distance double, n_late bigint, batch int"
+LAST_BATCH = 2**31 - 1
 
 
-def emit_closed(spark: SparkSession, folder: str, batch_id: int) -> None:
+def emit_closed(spark: SparkSession, folder: str, batch_id: int, disorder: str) -> None:
     """Write, with batch ``batch_id``, the windows that closed with it.
 
     Only batches up to ``batch_id`` are read, and windows already emitted by
@@ -126,24 +135,28 @@ def emit_closed(spark: SparkSession, folder: str, batch_id: int) -> None:
         return
     parts = read_batches(spark, f"{folder}/partials", HOURLY_PARTIALS).filter(upto)
     deadline = F.col("window_start") + F.expr(f"INTERVAL {1 + LATENESS_HOURS} HOURS")
-    done = (_sum_partials(parts).filter(deadline < F.lit(latest))
+    done = (_sum_partials(parts).filter(deadline < F.lit(latest) - F.expr(f"INTERVAL {disorder}"))
             .join(read_batches(spark, f"{folder}/closed", CLOSED).filter(F.col("batch") < batch_id)
                   .select("window_start"), "window_start", "left_anti"))
     write_batch(done, f"{folder}/closed", batch_id)
 
 
+def end_feed(spark: SparkSession, folder: str) -> None:
+    """Emit every window not emitted yet, once the whole feed has been read."""
+    emitted = read_batches(spark, f"{folder}/closed", CLOSED).filter(F.col("batch") != LAST_BATCH).select("window_start")
+    write_batch(hourly_results(spark, folder).join(emitted, "window_start", "left_anti"), f"{folder}/closed", LAST_BATCH)
+
+
 def emitted_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Every window the stream has emitted as closed, with its figures when it closed."""
     return read_batches(spark, f"{folder}/closed", CLOSED).drop("batch")
 
 
 def closed_windows(spark: SparkSession, folder: str) -> DataFrame:
-    """Windows whose on-time figures can no longer change.
+    """Windows that the newest arrival time lies more than two hours behind.
 
-    Records arrive in ingest order, so once a record has arrived more than
-    two hours after a window's end, no later record can be on time for it.
-    Late counts of a closed window can still grow; they are counts of
-    records kept, never dropped.
+    In a feed ordered by arrival their on-time figures can no longer change;
+    late counts can still grow.
     """
     progress = read_batches(spark, f"{folder}/progress", "max_ingest timestamp_ntz, batch int")
     latest = progress.agg(F.max("max_ingest")).first()[0]
@@ -159,7 +172,8 @@ def trips_stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     src = table_path(data_dir, "trips")
     folder = job_folder(spark, "trips_stream_hourly", input_signature(spark, src))
     hourly_stream(spark, src, folder)
-    return hourly_results(spark, folder)
+    end_feed(spark, folder)  # the table is the whole feed
+    return emitted_windows(spark, folder)
 
 
 def trips_stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,14 +9,16 @@ import pytest
 from quarry.plans import baskets as BP
 from quarry.plans import reviews as RP
 from quarry.plans import trips as TP
+from quarry.session import job_folder
 from quarry.streaming import baskets as SB
 from quarry.streaming import reviews as SR
 from quarry.streaming import trips as ST
 
 
 def chunk_files(data_dir, table, order, parts=4):
-    """The table cut into ``parts`` files in ``order``, plus an empty source folder."""
-    t = pq.read_table(os.path.join(data_dir, f"{table}.parquet")).sort_by(order)
+    """The table cut into ``parts`` files in ``order`` (None: as stored), plus an empty source folder."""
+    t = pq.read_table(os.path.join(data_dir, f"{table}.parquet"))
+    t = t.sort_by(order) if order else t
     stage = tempfile.mkdtemp(prefix="quarry-chunks-", dir="/tmp")
     step = -(-t.num_rows // parts)
     files = []
@@ -56,9 +58,9 @@ def test_clean_stream_restart(spark, odd, folder):
 def test_hourly_stream_restart(spark, odd, folder):
     files, src = chunk_files(odd, "trips", "ingest_ts", parts=3)
     arrive(files[:1], src)
-    ST.hourly_stream(spark, src, folder, max_files=1)
+    ST.hourly_stream(spark, src, folder, max_files=1, disorder="0 seconds")
     arrive(files[1:], src)
-    ST.hourly_stream(spark, src, folder, max_files=2)
+    ST.hourly_stream(spark, src, folder, max_files=2, disorder="0 seconds")
     got = {r["window_start"]: r for r in ST.hourly_results(spark, folder).collect()}
     trips = TP.typed_trips(spark, odd).collect()
     raw = {r["trip_id"]: r for r in spark.read.parquet(os.path.join(odd, "trips.parquet")).collect()}
@@ -92,6 +94,29 @@ def test_hourly_stream_restart(spark, odd, folder):
         assert r["n"] == closed[r["window_start"]]["n"]
 
 
+def test_no_emitted_window_changes_in_a_feed_without_order(spark, sf0001, folder):
+    files, src = chunk_files(sf0001, "trips", None, parts=3)
+    arrive(files[::-1][:2], src)
+    ST.hourly_stream(spark, src, folder, max_files=1)
+    assert ST.emitted_windows(spark, folder).count() == 0
+    arrive(files[::-1][2:], src)
+    ST.hourly_stream(spark, src, folder, max_files=1)
+    for _ in range(2):  # ending a feed twice changes nothing
+        ST.end_feed(spark, folder)
+        assert rows(ST.emitted_windows(spark, folder)) == rows(ST.hourly_results(spark, folder))
+    assert rows(ST.emitted_windows(spark, folder).drop("mean_distance")) == rows(ST.trips_stream_hourly_counts(spark, sf0001).drop("mean_distance"))
+
+
+def test_another_session_resumes_in_the_same_folder(spark):
+    given = tempfile.mkdtemp(prefix="quarry-ckpt-", dir="/tmp")
+    before, found = spark.sparkContext.getCheckpointDir().rpartition("/")[0], []
+    for _ in range(2):  # each new session sets the folder it is configured with
+        spark.sparkContext.setCheckpointDir(given)
+        found.append(job_folder(spark, "job", "input"))
+    spark.sparkContext.setCheckpointDir(before)
+    assert found[0] == found[1] and given in found[0]
+
+
 def test_basket_stream_restart(spark, odd, folder):
     files, src = chunk_files(odd, "basket_lines", "placed_ts")
     arrive(files[:3], src)

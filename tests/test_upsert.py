@@ -1,50 +1,30 @@
-"""Keyed upserts: batch-by-batch merging, reruns and replays."""
+"""Keyed upserts: merging batch by batch, reruns and replays."""
 
-import tempfile
+from pyspark.sql import functions as F
 
-from quarry.operators import upsert
+from quarry.operators.upsert import upsert
 from quarry.plans import trips as P
 from quarry.plans import trips_sql as S
 from quarry.sources.tables import read_table
 from tests.compare import assert_same
-from pyspark.sql import functions as F
 
 
 def test_trip_upsert_matches_sql(spark, odd):
     assert_same(P.trips_dedup_upsert(spark, odd), odd, S.TRIPS_DEDUP_UPSERT_SQL, key_cols=1)
 
 
-def test_rerun_and_replay_leave_table_unchanged(spark, odd):
-    target = tempfile.mkdtemp(prefix="quarry-upsert-", dir="/tmp")
+def test_batches_and_replays_give_the_same_table(spark, odd):
     trips = read_table(spark, odd, "trips")
-    first = sorted(tuple(r) for r in P.upsert_trips(spark, trips, target).collect())
-    again = sorted(tuple(r) for r in P.upsert_trips(spark, trips, target).collect())
-    assert first == again
-    # The whole feed once more, as a new batch: every record is a copy.
-    upsert.merge_batch(spark, target, trips, 99999999, "trip_id", F.col("ingest_ts"))
-    replay = sorted(tuple(r) for r in upsert.read_table(spark, target, "trip_id", trips.schema)
-                    .select(*trips.columns).collect())
-    assert replay == first
-
-
-def test_later_batch_replaces_row(spark):
-    target = tempfile.mkdtemp(prefix="quarry-upsert-", dir="/tmp")
-    schema = "k long, v string, t long"
-    upsert.merge_batch(spark, target, spark.createDataFrame([(1, "a", 1), (2, "b", 1)], schema), 1, "k",
-                       F.col("t"))
-    upsert.merge_batch(spark, target, spark.createDataFrame([(1, "c", 2), (1, "d", 3)], schema), 2, "k",
-                       F.col("t"))
-    got = {r["k"]: r["v"] for r in upsert.read_table(spark, target, "k", schema).collect()}
-    assert got == {1: "d", 2: "b"}
-
-
-def test_record_arriving_later_the_same_day_is_merged(spark, odd):
-    target = tempfile.mkdtemp(prefix="quarry-upsert-", dir="/tmp")
-    trips = read_table(spark, odd, "trips").filter("trip_id is not null and ingest_ts is not null")
-    P.upsert_trips(spark, trips, target)
-    last = trips.orderBy(F.desc("ingest_ts"), "trip_id").limit(1)
-    # Two made-up records of the same day: a new trip, and a change to a known one.
-    late = last.withColumn("trip_id", F.lit(-5).cast("long")).unionByName(last.withColumn("fare_amount", F.lit(77.5)))
-    got = {r.trip_id: r.fare_amount for r in P.upsert_trips(spark, late, target).collect()}
-    assert -5 in got and got[last.first().trip_id] == 77.5
-    assert len(got) == trips.select("trip_id").distinct().count() + 1
+    rows = lambda df: sorted(map(str, df.collect()))
+    whole = rows(P.upsert_trips(None, trips))
+    table = None
+    for day in (F.col("ingest_ts") < "2015-09-10", F.coalesce(F.col("ingest_ts") >= "2015-09-10", F.lit(True)), F.col("ingest_ts") < "2015-09-20"):
+        table = P.upsert_trips(table, trips.filter(day)).checkpoint()
+    assert rows(table) == whole == rows(P.upsert_trips(table, trips))
+
+
+def test_later_record_replaces_row(spark):
+    make = lambda *rows: spark.createDataFrame(rows, "k long, v string, t long")
+    table = upsert(None, make((1, "a", 1), (2, "b", 1), (None, "n", 1)), "k", F.col("t"))
+    table = upsert(table, make((1, "c", 2), (1, "d", 3), (2, "old", 0), (3, "e", 1), (None, "m", 1)), "k", F.col("t"))
+    assert {r["k"]: r["v"] for r in table.collect()} == {1: "d", 2: "b", 3: "e", None: "m"}

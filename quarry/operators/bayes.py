@@ -228,3 +228,38 @@ def classify(docs: DataFrame, model: NaiveBayesModel, key: str = "review_id",
              lowercase: bool = False) -> DataFrame:
     """Label every document of ``docs`` (``key, text``) on every head of the model."""
     return decide(scores_wide(docs, model, key, lowercase), key, model.heads)
+
+
+def cross_scores(labelled: DataFrame, folds: int = 5, key: str = "review_id", alpha: float = 1.0,
+                 stop_words: Iterable[str] = REVIEW_STOP_WORDS, heads: dict = HEADS) -> DataFrame:
+    """``key, s_<class>...`` of each labelled document, by a model trained on the other folds only.
+
+    ``labelled`` has ``key``, ``text``, the binarized heads and ``fold`` (0 to
+    ``folds`` - 1).  Priors are the shares of the training documents.  All models
+    come from one count of tokens by fold: a fold's model has the totals less
+    its own.  A fold whose other folds are empty gives no rows.
+    """
+    cls = [c for _, c in classes(heads)]
+    head_of = {c: h for h, c in classes(heads)}
+    every = F.sequence(F.lit(0), F.lit(folds - 1))
+
+    def others(rows: DataFrame, by: list[str]) -> DataFrame:
+        """For each fold and ``by``: how often each class occurs outside the fold."""
+        within = lambda c, f: F.count_if((F.col(head_of[c]) == c) & (F.col("fold") == f))
+        counts = rows.groupBy(*by).agg(*[F.array(*[within(c, f) for f in range(folds)]).alias(c) for c in cls])
+        total = lambda c: F.aggregate(c, F.lit(0).cast("long"), lambda a, x: a + x)
+        return (counts.select("*", F.explode(every).alias("fold"))
+                .select(*by, "fold", *[(total(c) - F.get(F.col(c), F.col("fold"))).alias(f"n_{c}") for c in cls])
+                .filter(F.col(f"n_{cls[0]}") + F.col(f"n_{cls[1]}") > 0))
+
+    documents = others(labelled, []).select("fold", *[
+        F.log2(F.nullif(F.col(f"n_{c}") / sum(F.col(f"n_{o}") for o in heads[head_of[c]]), F.lit(0.0))).alias(f"prior_{c}") for c in cls])
+    words = checkpointed(others(token_rows(labelled, ["fold", *heads], lowercase=True, stop_words=stop_words), ["token"]))
+    totals = words.groupBy("fold").agg(F.count("*").alias("_v"), *[F.sum(f"n_{c}").alias(f"_t_{c}") for c in cls])  # one row a fold
+    model = words.join(F.broadcast(totals), "fold").select("fold", "token", *[
+        (F.log2(F.col(f"n_{c}") + alpha) - F.log2(F.col(f"_t_{c}") + alpha * F.col("_v"))).alias(f"lp_{c}") for c in cls])
+    seen = drop_unknown(token_rows(labelled, [key, "fold"], lowercase=False), words)
+    sums = (seen.groupBy(key, "fold", "token").agg(F.count(F.lit(1)).alias("_c")).join(model, ["fold", "token"])
+            .groupBy(key).agg(*[F.sum(F.col("_c") * F.col(f"lp_{c}")).alias(f"_sum_{c}") for c in cls]))
+    return (labelled.select(key, "fold").join(F.broadcast(documents), "fold").join(sums, key, "left")
+            .select(key, *[(F.col(f"prior_{c}") + F.coalesce(F.col(f"_sum_{c}"), F.lit(0.0))).alias(f"s_{c}") for c in cls]))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarry.operators import baskets as B
 from quarry.operators import itemsets as I
 from quarry.operators import rules as R
+from quarry.operators.graph import linked_groups
 from quarry.session import checkpointed
 from quarry.sources.tables import read_table
 
@@ -157,3 +158,19 @@ def son_local_itemsets_by_size(spark: SparkSession, data_dir: str, s: float = DE
     sizes = mined.groupBy("chunk", F.size("items").alias("size")).agg(F.count("*").alias("n"))
     too_low = thresholds.filter(F.col("min_count") <= 1).select("chunk", F.lit(None).cast("int").alias("size"), F.lit(None).cast("long").alias("n"))
     return sizes.unionByName(too_low)
+
+
+def product_families(spark: SparkSession, data_dir: str, s: float = DEFAULT_SUPPORT, c: float = 0.5) -> DataFrame:
+    """Products that are regularly bought together, as families named by their smallest product.
+
+    Two products are linked when at least ``s`` of all baskets hold both, and at
+    least ``c`` of the baskets with the commoner one do.
+    """
+    baskets = I.materialize(valid_baskets(spark, data_dir).select("basket_id", "items"))
+    found = checkpointed(I.mine(baskets, I.support_threshold(baskets.count(), s), max_size=2)[0])
+    count = lambda side: found.filter(F.size("items") == 1).select(F.col("items")[0].alias(side), F.col("freq").alias(f"n_{side}"))
+    pairs = found.filter(F.size("items") == 2).select(F.col("items")[0].alias("a"), F.col("items")[1].alias("b"), "freq")
+    links = pairs.join(count("a"), "a").join(count("b"), "b").filter(F.col("freq") >= F.lit(float(c)) * F.greatest("n_a", "n_b"))
+    families = linked_groups(links.select("a", "b"))
+    sizes = families.groupBy(F.col("first").alias("family")).agg(F.count("*").cast("int").alias("size"))
+    return families.join(sizes, F.col("first") == F.col("family")).select(F.col("node").alias("item"), "family", "size")

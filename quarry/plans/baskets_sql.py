@@ -105,3 +105,13 @@ SELECT * FROM b WHERE rank <= 5"""
 
 SON_LOCAL_ITEMSETS_BY_SIZE_SQL = f"""WITH RECURSIVE {_PARSED}, {_LOCAL}
 SELECT g AS chunk, CAST(len(items) AS INTEGER) AS size, count(*) AS n FROM fi GROUP BY 1, 2"""
+
+PRODUCT_FAMILIES_SQL = f"""WITH RECURSIVE {_PARSED},
+  o AS MATERIALIZED (SELECT basket_id, unnest(items) AS item FROM v),
+  c AS MATERIALIZED (SELECT item, count(*) AS n FROM o GROUP BY item),
+  pairs AS (SELECT a.item AS a, b.item AS b, count(*) AS n FROM o a JOIN o b ON a.basket_id = b.basket_id AND a.item <> b.item GROUP BY 1, 2),
+  l AS MATERIALIZED (SELECT a, b FROM pairs p JOIN c ca ON ca.item = a JOIN c cb ON cb.item = b
+        WHERE p.n >= CAST(0.01 AS DOUBLE) * (SELECT count(*) FROM v) AND p.n >= CAST(0.5 AS DOUBLE) * greatest(ca.n, cb.n)),
+  r(item, other) AS (SELECT a, b FROM l UNION SELECT r.item, l.b FROM r JOIN l ON l.a = r.other),
+  f AS (SELECT item, least(item, min(other)) AS family FROM r GROUP BY item)
+SELECT item, family, CAST(count(*) OVER (PARTITION BY family) AS INTEGER) AS size FROM f"""

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import REVIEW_STOP_WORDS
 from quarry.operators import bayes as NB
-from quarry.operators import neural
+from quarry.operators import neural, topics
 from quarry.operators.stats import top_k_per_group
+from quarry.session import checkpointed
 from quarry.sources.tables import read_table
 
 
@@ -205,3 +206,46 @@ def hotel_review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_reviews"),
                  F.count_if(F.col("sentiment") == "negative").alias("n_negative"),
                  F.count_if(F.col("veracity") == "deceptive").alias("n_deceptive")))
+
+
+def review_label_audit(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Labels that a model trained on the other reviews contradicts, with the margin between the two classes."""
+    data = (labelled(review_current(spark, data_dir), latest_labels(spark, data_dir))
+            .withColumn("fold", F.pmod("line_no", F.lit(folds)).cast("int")))
+    scores = NB.cross_scores(data, folds).persist()
+    truth = data.select("review_id", *[F.col(h).alias(f"t_{h}") for h in NB.HEADS])
+
+    def contradiction(head: str, first: str, second: str):
+        label = F.col(f"t_{head}")
+        score = lambda of: F.when(of == first, F.round(f"s_{first}", 9)).otherwise(F.round(f"s_{second}", 9))
+        return F.struct(F.lit(head).alias("head"), label.alias("label"), F.col(head).alias("predicted"),
+                        (score(F.col(head)) - score(label)).alias("margin"))
+
+    return (NB.decide(scores).join(scores, "review_id").join(truth, "review_id")
+            .select("review_id", F.inline(F.array(*[contradiction(h, *cs) for h, cs in NB.HEADS.items()])))
+            .filter("label <> predicted"))
+
+
+def _word_counts(reviews: DataFrame) -> DataFrame:
+    return (NB.token_rows(reviews, ["review_id"], lowercase=True, stop_words=REVIEW_STOP_WORDS)
+            .groupBy("review_id", "token").agg(F.count(F.lit(1)).alias("n")))
+
+
+def _topic_words(current: DataFrame, k: int, fold: int) -> DataFrame:
+    return topics.fit_topics(_word_counts(current.filter(F.col("line_no") % fold != 0)), "review_id", k)[0]
+
+
+def review_topics(spark: SparkSession, data_dir: str, k: int = 5, fold: int = 5) -> DataFrame:
+    """The themes guests write about: each word's probability in each topic.
+
+    Reviews whose current line_no ``fold`` divides are left out, to test the topics on.
+    """
+    words = _topic_words(review_current(spark, data_dir), k, fold)
+    return words.select(F.inline(F.array(*[F.struct(F.lit(i).alias("topic"), "token", F.col(f"p{i}").alias("p")) for i in range(k)])))
+
+
+def review_topic_shares(spark: SparkSession, data_dir: str, k: int = 5, fold: int = 5) -> DataFrame:
+    """How much of each review is about each topic; reviews without a known word are left out."""
+    current = review_current(spark, data_dir)
+    shares = topics.topic_shares(_word_counts(current), checkpointed(_topic_words(current, k, fold)), "review_id", k)
+    return shares.select("review_id", F.inline(F.array(*[F.struct(F.lit(i).alias("topic"), F.col(f"t{i}").alias("share")) for i in range(k)])))

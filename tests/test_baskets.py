@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarry.operators import baskets as B
 from quarry.operators import itemsets as I
 from quarry.operators import rules as R
+from quarry.operators.graph import linked_groups
 from quarry.plans import baskets as P
 from quarry.plans import baskets_sql as S
 from tests.compare import assert_same
@@ -18,6 +19,7 @@ SQL_CASES = [
     (P.basket_stats, S.BASKET_STATS_SQL, 1),
     (P.basket_pair_counts, S.BASKET_PAIR_COUNTS_SQL, 2),
     (P.top_products, S.TOP_PRODUCTS_SQL, 1),
+    (P.product_families, S.PRODUCT_FAMILIES_SQL, 1),
 ]
 
 
@@ -215,3 +217,10 @@ def test_sketch_with_few_counters_keeps_heavy_products(spark, sf001):
     got = {r["item"]: r["est_n"] for r in P.product_counts_approx(spark, sf001, report=0.05, tracked=1500).collect()}
     n = P.valid_baskets(spark, sf001).count()
     assert {i for i, c in exact.items() if c >= 0.06 * n} <= set(got)
+
+
+def test_linked_groups(spark):
+    links = [(i, i + 1) for i in range(40)] + [(100, 7), (200, 201), (300, 300)] + [(500, i) for i in range(501, 700)] + [(8, 7)]
+    found = {r["node"]: r["first"] for r in linked_groups(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert found == {**{i: 0 for i in range(41)}, 100: 0, 200: 200, 201: 200, 300: 300, **{i: 500 for i in range(500, 700)}}
+    assert linked_groups(spark.createDataFrame([], "a long, b long")).count() == 0

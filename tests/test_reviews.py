@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import bayes as NB
+from quarry.operators import topics
 from quarry.plans import reviews as P
 from quarry.plans import reviews_sql as S
 from quarry.sources import text as io
@@ -216,3 +217,39 @@ def test_only_known_words_pass_the_filter(spark):
     kept = [r["token"] for r in NB.drop_unknown(rows, known).collect()]
     assert {f"k{i}" for i in range(3000)} <= set(kept) and len(kept) < 3030
     assert NB.drop_unknown(rows, known.limit(0)).count() == 0
+
+
+def test_label_audit_equals_a_model_per_fold(spark, sf001):
+    data = P.labelled(P.review_current(spark, sf001), P.latest_labels(spark, sf001)).persist()
+    expected = {}
+    for fold in range(5):
+        others, own = data.filter(F.col("line_no") % 5 != fold), data.filter(F.col("line_no") % 5 == fold)
+        model = NB.train(others, others)
+        scores = {r["review_id"]: r for r in NB.scores_wide(own, model).collect()}
+        labels = {r["review_id"]: r for r in own.collect()}
+        for r in NB.classify(own.select("review_id", "text"), model).collect():
+            for head in NB.HEADS:
+                label, predicted, s = labels[r["review_id"]][head], r[head], scores[r["review_id"]]
+                if label != predicted:
+                    expected[r["review_id"], head] = label, predicted, s[f"s_{predicted}"] - s[f"s_{label}"]
+    got = {(r["review_id"], r["head"]): tuple(r)[2:] for r in P.review_label_audit(spark, sf001).collect()}
+    assert set(got) == set(expected) and len(got) > 50
+    for k, (label, predicted, margin) in got.items():
+        assert (label, predicted) == expected[k][:2] and math.isclose(margin, expected[k][2], abs_tol=1e-8)
+
+
+def test_topics_fit_held_out_reviews_better_than_word_shares(spark, sf001):
+    table = P.review_topics(spark, sf001).persist()
+    current = P.review_current(spark, sf001)
+    train_words = P._word_counts(current.filter("line_no % 5 <> 0")).persist()
+    tokens = train_words.groupBy("token").agg(F.sum("n").alias("u")).persist()
+    sums = table.groupBy("topic").agg(F.sum("p").alias("p"), F.count("*").alias("n"), F.min("p").alias("least")).collect()
+    assert len(sums) == 5 and all(abs(r["p"] - 1) < 1e-6 and r["least"] > 0 and r["n"] == tokens.count() for r in sums)
+    words = table.groupBy("token").pivot("topic", list(range(5))).agg(F.first("p")).toDF("token", *[f"p{i}" for i in range(5)]).persist()
+    held = P._word_counts(current.filter("line_no % 5 = 0")).persist()
+    mixtures = topics.topic_shares(held, words, "review_id")
+    chance = sum(F.col(f"p{i}") * F.col(f"t{i}") for i in range(5))
+    total = tokens.agg(F.sum("u")).first()[0]
+    gain = (held.join(words, "token").join(mixtures, "review_id").join(tokens, "token")
+            .agg(F.sum(F.col("n") * (F.log2(chance) - F.log2(F.col("u") / total))) / F.sum("n")).first()[0])
+    assert gain >= 0.1

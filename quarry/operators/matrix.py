@@ -100,14 +100,17 @@ def split_heavy_keys(a: DataFrame, b: DataFrame, pairs: int = PAIRS_PER_PART,
 
 
 def partial_products(a: DataFrame, b: DataFrame, broadcast_b: bool = False,
-                     keep_ids: str | None = None, pairs_per_part: int = PAIRS_PER_PART) -> DataFrame:
+                     keep_ids: str | None = None, pairs_per_part: int = PAIRS_PER_PART,
+                     hint: str | None = None) -> DataFrame:
     """Every product of an A cell and a B cell sharing the inner index.
 
     Output ``(i, k, j, v)``; with ``keep_ids`` naming an id column present on
     both sides, also ``a_<id>`` and ``b_<id>``.  The join is an equi-join on
     k, where an index with more than ``pairs_per_part`` products is dealt to
     several tasks; ``broadcast_b`` ships B to every task instead, which the
-    caller enables only after checking B's size.
+    caller enables only after checking B's size.  ``hint`` (``merge``,
+    ``shuffle_hash``) forces a join strategy when the caller knows better than
+    the planner.
     """
     left = a.select(*([F.col(keep_ids).alias(f"a_{keep_ids}")] if keep_ids else []),
                     F.col("i"), F.col("j").alias("k"), F.col("v").alias("av"))
@@ -118,6 +121,7 @@ def partial_products(a: DataFrame, b: DataFrame, broadcast_b: bool = False,
         right = F.broadcast(right)
     else:
         left, right = split_heavy_keys(left, right, pairs_per_part)
+        right = right.hint(hint) if hint else right
         keys += ["pa", "pb"]
     ids = [f"a_{keep_ids}", f"b_{keep_ids}"] if keep_ids else []
     return (left.join(right, keys)
@@ -132,14 +136,14 @@ def sum_cells(products: DataFrame) -> DataFrame:
     return products.groupBy("i", "j").agg(F.sum(F.col("v").cast("decimal(38,0)")).cast("long").alias("v"))
 
 
-def matmul(a: DataFrame, b: DataFrame, broadcast_b: bool = False) -> DataFrame:
+def matmul(a: DataFrame, b: DataFrame, broadcast_b: bool = False, hint: str | None = None) -> DataFrame:
     """Sparse product of two cell DataFrames ``(i, j, v)``.
 
     A cell exists when at least one pair of cells meets on the inner index,
     even if its sum is 0; coordinates without a pair are absent.
-    ``broadcast_b`` ships B to every task.
+    ``broadcast_b`` and ``hint`` are those of :func:`partial_products`.
     """
-    return sum_cells(partial_products(a, b, broadcast_b))
+    return sum_cells(partial_products(a, b, broadcast_b, hint=hint))
 
 
 def format_cells(cells: DataFrame) -> DataFrame:

@@ -293,12 +293,15 @@ def edit_distance(a, b):
     return int(row[-1])
 
 
-def test_bounded_edit_distance():
-    pick = random.Random(3)
+def test_lines_are_alike_up_to_an_edit_distance(spark):
+    pick, rows = random.Random(3), []
     for _ in range(300):
-        one, other = ("".join(pick.choices("abc", k=pick.randint(0, 90))) for _ in range(2))
-        distance = edit_distance(one, other) if other else len(one)
-        assert fuzzy_lines.within(one, other, distance) and not fuzzy_lines.within(one, other, distance - 1)
+        one = "".join(pick.choices("abc ", k=pick.randint(1, 90)))
+        other = "".join(pick.choices("abc ", [5, 5, 5, 1])[0] if pick.random() < 0.2 else c for c in one) + "b" * pick.randint(0, 6)
+        rows.append((one, other, edit_distance(one, other) <= (max(len(one), len(other)) * 200_000) // 10**6))
+    got = spark.createDataFrame(rows, "one string, other string, near boolean").select(
+        "near", fuzzy_lines.alike(F.col("one"), F.col("other"), 0.8).alias("alike")).collect()
+    assert all(r.near == r.alike for r in got) and 50 < sum(r.near for r in got) < 250
 
 
 def test_long_lines_over_the_same_words_are_told_apart(spark):

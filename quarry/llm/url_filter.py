@@ -23,17 +23,19 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Rules as (verdict, host and path).  A rule fits its host, all subdomains, and paths that start with its path.
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 
-#: Invented site names that stand for kinds of site; each is joined with several prefixes, domains and paths.
+#: Made-up site names for common kinds of site; each is joined with several prefixes, domains and paths.
 UNWANTED_HOSTS = (
-    "casino-win", "best-casino", "online-casino-slots", "free-bets", "bets-today",
-    "poker-bonus", "cheap-pills", "pills-online", "cheap-meds", "adult-x", "adult-cams",
-    "xxx-video", "spam-farm", "link-farm", "ads-track", "click-track-ads", "win-prizes",
-    "free-money-win", "replica-cheap", "payday-loans-fast")
+    "royal-casino", "casinoplanet", "jackpot-slots", "pokerstation", "sportsbetting-tips", "bet-and-win-big",
+    "discount-pharmacy", "buy-viagra", "diet-pills-shop", "noprescription-meds", "hot-adult-chat", "adultvideos",
+    "free-porn-tube", "sexcams-live", "spam-blog-network", "seo-spam-links", "ad-tracker", "banner-ads-server",
+    "instant-payday-loan", "cheap-replica-watches", "free-prize-claim", "get-rich-crypto")
 WANTED_HOSTS = (
-    "city-library", "history-notes", "river", "daily-news", "cooking", "open-data",
-    "university", "garden-club", "python-docs", "weather", "music-school", "museum",
-    "thestion", "thanther", "eringly", "onreath", "tionand", "theredon", "anstor",
-    "hospital")
+    "town-library", "local-history", "riverside-school", "evening-news", "kitchen-recipes", "open-statistics",
+    "university", "garden-society", "python-tutorial", "weather-service", "music-academy", "art-museum",
+    "hospital", "mountain-hiking", "chess-club", "astronomy-today", "stadtarchiv", "wanderfreunde", "rathaus-lindental",
+    "bibliotheque", "lejardinier", "patrimoine-rural", "ayuntamiento", "cuadernos-de-viaje", "recetas-caseras",
+    "railway-timetable", "translation-notes", "carpentry-forum", "birdwatchers", "physics-lectures", "theatre-review",
+    "parents-association", "northern-harbour", "thornbury", "ellerton", "anderwick")
 _PREFIXES = ("", "www.", "blog.", "m.")
 _DOMAINS = (".example.com", ".example.org", ".example.net")
 _PATHS = ("/", "/en/12", "/de/340.html", "/fr/771/", "/es/58")

@@ -67,6 +67,20 @@ def test_url_model_generalises():
     assert (scores[:2] > 0.5).all() and (scores[2:] < 0.5).all()
 
 
+def test_urls_of_sites_unlike_any_in_training(spark):
+    """Site names made up for this test; the training table holds none of them."""
+    unwanted = ["lucky-poker-casino", "mega-slots", "pharmacy-pills-direct", "adult-cams-online", "porn-videos", "payday-loans-now"]
+    wanted = ["village-school", "historical-society", "cooking-at-home", "botanik-verein", "musique-ancienne", "museo-naval",
+              "linux-notes", "cycling-routes", "kelderby", "family-doctors"]
+    model = url_filter.train_url_model(url_filter.labelled_urls())
+    trained = {host for host, _, _ in url_filter.labelled_urls()}
+    pages = spark.createDataFrame([(i, f"https://{name}.example.com/en/7") for i, name in enumerate(unwanted + wanted)], "page_id long, url string")
+    assert not trained & {f"{name}.example.com" for name in unwanted + wanted}
+    got = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, model).collect()}
+    assert [got[i] for i in range(len(got))] == ["block"] * len(unwanted) + ["allow"] * len(wanted)
+    assert url_filter.judge_urls(pages.limit(0), model).count() == 0
+
+
 def test_quality_on_held_out_documents(spark, sf001):
     labels = spark.read.parquet(os.path.join(sf001, "labels.parquet"))
     scored = quality_model.document_quality(spark, sf001)

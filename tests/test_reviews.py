@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import bayes as NB
-from quarry.operators import topics
+from quarry.operators import neural, topics
 from quarry.plans import reviews as P
 from quarry.plans import reviews_sql as S
 from quarry.sources import text as io
@@ -211,6 +211,16 @@ def test_network_beats_the_commonest_label(spark, sf001):
         assert right[head] >= baseline + 0.1
 
 
+def test_network_keeps_texts_as_short_lists_of_features(spark):
+    # Made-up texts; as rows of all features they would fill two gigabytes.
+    rows = [(f"r{i}", f"{'splendid' if i % 2 else 'dreadful'} word{i % 7}", "good" if i % 2 else "bad") for i in range(1000)]
+    docs = spark.createDataFrame(rows, "review_id string, text string, kind string")
+    heads = {"kind": ("good", "bad")}
+    model = neural.train(docs, heads, features=2**18, hidden=2, passes=10)
+    got = {r["review_id"]: r["kind"] for r in neural.classify(docs, model, heads).collect()}
+    assert got == {i: kind for i, _, kind in rows}
+
+
 def test_only_known_words_pass_the_filter(spark):
     known = spark.createDataFrame([(f"k{i}",) for i in range(3000)], "token string")
     rows = spark.createDataFrame([(i, f"{c}{i}") for i in range(3000) for c in "ku"], "n int, token string")

@@ -2,20 +2,15 @@
 
 from __future__ import annotations
 
-from collections import Counter
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from quarry.functions.text import REVIEW_STOP_WORDS
 from quarry.operators import bayes as NB
 from quarry.plans import reviews as review_plans
 from quarry.session import input_signature, job_folder, path_exists, table_path
 from quarry.sources.tables import REVIEW_LABELS, REVIEWS, read_table
-from quarry.streaming.common import read_batches, read_stream, run_available, use_rocksdb, write_batch
+from quarry.streaming.common import read_batches, read_stream, run_available, write_batch
 
 PREDICTIONS = "line_no bigint, review_id string, veracity string, sentiment string, batch int"
 
@@ -72,17 +67,7 @@ def reviews_stream_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- live term counts -------------------------------------------------------
 
-EVENT_SCHEMA = ("review_id string, line_no bigint, kind string, text string, "
-                "veracity string, sentiment string")
-STATE_SCHEMA = T.StructType([
-    T.StructField("text_line", T.LongType()), T.StructField("text", T.StringType()),
-    T.StructField("label_line", T.LongType()), T.StructField("veracity", T.StringType()),
-    T.StructField("sentiment", T.StringType()),
-])
-DELTA_SCHEMA = T.StructType([
-    T.StructField("token", T.StringType()), T.StructField("veracity", T.StringType()),
-    T.StructField("sentiment", T.StringType()), T.StructField("delta", T.LongType()),
-])
+LINES = "review_id string, line_no bigint, kind string, text string, veracity string, sentiment string, batch int"
 
 
 def _events(spark: SparkSession, reviews_src: str, labels_src: str, max_files: int | None) -> DataFrame:
@@ -95,67 +80,46 @@ def _events(spark: SparkSession, reviews_src: str, labels_src: str, max_files: i
     return reviews.unionByName(labels)
 
 
-def _delta_function(stop_words):
-    import regex
-
-    pattern = regex.compile(r"[\p{L}\p{N}_]+")
-    stops = frozenset(stop_words)
-
-    def counts(text):
-        return Counter(t for t in (m.lower() for m in pattern.findall(text or "")) if t not in stops)
-
-    def update(key, batches, state):
-        if state.exists:
-            text_line, text, label_line, ver, sen = state.get
-        else:
-            text_line, text, label_line, ver, sen = -1, None, -1, None, None
-        before = (text, ver, sen) if text_line >= 0 and label_line >= 0 else None
-        out = []
-        pdf = pd.concat(list(batches), ignore_index=True)
-        reviews = pdf[pdf["kind"] == "review"]
-        labels = pdf[pdf["kind"] == "label"]
-        if len(reviews):
-            last = reviews.loc[reviews["line_no"].idxmax()]
-            if last["line_no"] > text_line:
-                text_line, text = int(last["line_no"]), last["text"]
-        if len(labels):
-            # Every label line counts toward the priors.
-            per_class = labels.groupby(["veracity", "sentiment"]).size()
-            out += [(None, v, s_, int(n)) for (v, s_), n in per_class.items()]
-            last = labels.loc[labels["line_no"].idxmax()]
-            if last["line_no"] > label_line:
-                label_line, ver, sen = int(last["line_no"]), last["veracity"], last["sentiment"]
-        after = (text, ver, sen) if text_line >= 0 and label_line >= 0 else None
-        if before != after:
-            if before is not None:
-                out += [(t, before[1], before[2], -n) for t, n in counts(before[0]).items()]
-            if after is not None:
-                out += [(t, after[1], after[2], n) for t, n in counts(after[0]).items()]
-        state.update((text_line, text, label_line, ver, sen))
-        yield pd.DataFrame(out, columns=["token", "veracity", "sentiment", "delta"])
-
-    return update
+def _contributions(lines: DataFrame, batch_id: int) -> DataFrame:
+    """``text``, labels and ``sign`` of what batch ``batch_id`` withdraws (-1) and adds (1).
+
+    ``lines`` holds every line up to that batch of the ids that it names.  An id
+    counts once it has both a text and labels.
+    """
+    def latest(name: str, which: Column) -> Column:
+        line = lambda kind: F.when(which & (F.col("kind") == kind), F.col("line_no"))
+        return F.struct(*[F.max_by(c, line(kind)).alias(c) for c, kind in (("text", "review"), ("veracity", "label"), ("sentiment", "label"))]).alias(name)
+
+    known = lambda state: F.col(f"{state}.text").isNotNull() & F.col(f"{state}.veracity").isNotNull()
+    side = lambda state, sign: F.when(known(state), F.struct(f"{state}.*", F.lit(sign).alias("sign")))
+    return (lines.groupBy("review_id").agg(latest("before", F.col("batch") < batch_id), latest("after", F.lit(True)))
+            .filter(~F.col("before").eqNullSafe(F.col("after")))
+            .select(F.explode(F.array(side("before", -1), side("after", 1))).alias("side")).filter("side is not null").select("side.*"))
 
 
 def term_count_stream(spark: SparkSession, reviews_src: str, labels_src: str, folder: str,
                       stop_words=REVIEW_STOP_WORDS, max_files: int | None = None) -> None:
     """Stream review and label lines; write per-batch signed count changes.
 
-    State per review id holds its latest text and latest labels.  When
-    either changes, the old contribution is withdrawn (negative deltas) and
-    the new one added, so summing every delta gives the counts of the
-    current texts under their current labels.
+    Every batch's lines are kept.  When an id's latest text or latest labels
+    change, the old contribution is withdrawn (negative deltas) and the new one
+    added, so summing every delta gives the counts of the current texts under
+    their current labels.  A batch looks up its ids among the earlier lines, and
+    a replayed batch writes the same rows.
     """
-    use_rocksdb(spark)
-    deltas = (_events(spark, reviews_src, labels_src, max_files).groupBy("review_id")
-              .applyInPandasWithState(_delta_function(stop_words), DELTA_SCHEMA, STATE_SCHEMA, "append",
-                                      GroupStateTimeout.NoTimeout))
-
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merged = batch.groupBy("token", "veracity", "sentiment").agg(F.sum("delta").alias("delta"))
-        write_batch(merged, f"{folder}/deltas", batch_id)
+        write_batch(batch, f"{folder}/lines", batch_id)
+        lines = read_batches(spark, f"{folder}/lines", LINES).filter(F.col("batch") <= batch_id)
+        new = lines.filter(F.col("batch") == batch_id)
+        if batch_id:
+            lines = lines.join(new.select("review_id"), "review_id", "left_semi")
+        terms = (NB.token_rows(_contributions(lines, batch_id), ["veracity", "sentiment", "sign"], lowercase=True, stop_words=stop_words)
+                 .groupBy("token", "veracity", "sentiment").agg(F.sum("sign").alias("delta")))
+        # Every label line counts toward the priors.
+        labels = new.filter("kind = 'label'").groupBy(F.lit(None).cast("string").alias("token"), "veracity", "sentiment").agg(F.count("*").alias("delta"))
+        write_batch(terms.unionByName(labels), f"{folder}/deltas", batch_id)
 
-    run_available(deltas, sink, f"{folder}/checkpoint")
+    run_available(_events(spark, reviews_src, labels_src, max_files), sink, f"{folder}/checkpoint")
 
 
 def _deltas(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,7 +147,7 @@ def live_class_lines(spark: SparkSession, folder: str) -> DataFrame:
 def nb_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Term counts kept current while review and label lines stream in."""
     r_src, l_src = table_path(data_dir, "reviews"), table_path(data_dir, "review_labels")
-    folder = job_folder(spark, "nb_counts_stream", input_signature(spark, r_src), input_signature(spark, l_src))
+    folder = job_folder(spark, "nb_term_counts", input_signature(spark, r_src), input_signature(spark, l_src))
     term_count_stream(spark, r_src, l_src, folder)
     return live_term_counts(spark, folder)
 
@@ -191,6 +155,6 @@ def nb_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def nb_class_lines_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label lines per class kept by the live term-count stream (the priors' numerators)."""
     r_src, l_src = table_path(data_dir, "reviews"), table_path(data_dir, "review_labels")
-    folder = job_folder(spark, "nb_counts_stream", input_signature(spark, r_src), input_signature(spark, l_src))
+    folder = job_folder(spark, "nb_term_counts", input_signature(spark, r_src), input_signature(spark, l_src))
     term_count_stream(spark, r_src, l_src, folder)
     return live_class_lines(spark, folder)

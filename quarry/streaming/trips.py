@@ -89,15 +89,16 @@ def hourly_stream(spark: SparkSession, source: str, folder: str, max_files: int
     late = F.coalesce(F.col("ingest_ts") > deadline, F.lit(False))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        partial = (batch.filter(F.col("pickup_ts").isNotNull())
-                   .withColumn("window_start", window_start).withColumn("_late", late)
+        # One pass over the batch: each further one would look up all its ids in the state again.
+        windows = (batch.withColumn("window_start", window_start).withColumn("_late", late)
                    .groupBy("window_start")
                    .agg(F.count_if(~F.col("_late")).alias("n"),
                         F.sum(F.when(~F.col("_late"), F.col("trip_distance"))).alias("dist_sum"),
                         F.count(F.when(~F.col("_late"), F.col("trip_distance"))).alias("dist_n"),
-                        F.count_if(F.col("_late")).alias("n_late")))
-        write_batch(partial, f"{folder}/partials", batch_id)
-        write_batch(batch.agg(F.max("ingest_ts").alias("max_ingest")), f"{folder}/progress", batch_id)
+                        F.count_if(F.col("_late")).alias("n_late"), F.max("ingest_ts").alias("max_ingest"))).persist()
+        write_batch(windows.filter(F.col("window_start").isNotNull()).drop("max_ingest"), f"{folder}/partials", batch_id)
+        write_batch(windows.agg(F.max("max_ingest").alias("max_ingest")), f"{folder}/progress", batch_id)
+        windows.unpersist()
         if disorder is not None:
             emit_closed(spark, folder, batch_id, disorder)
 

@@ -2,9 +2,11 @@
 
 import os
 import tempfile
+import time
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.streaming.listener import StreamingQueryListener
 
 from quarry.plans import baskets as BP
 from quarry.plans import reviews as RP
@@ -94,6 +96,27 @@ def test_hourly_stream_restart(spark, odd, folder):
         assert r["n"] == closed[r["window_start"]]["n"]
 
 
+def test_hourly_stream_looks_up_each_trip_once(spark, sf0001, folder):
+    updated = []
+
+    class Progress(StreamingQueryListener):
+        def onQueryStarted(self, event): pass
+        def onQueryTerminated(self, event): updated.append(None)
+        def onQueryProgress(self, event): updated.extend(o.numRowsUpdated for o in event.progress.stateOperators)
+
+    listener = Progress()
+    spark.streams.addListener(listener)
+    try:
+        ST.hourly_stream(spark, os.path.join(sf0001, "trips.parquet"), folder)
+        for _ in range(100):
+            if None in updated:
+                break
+            time.sleep(0.1)
+    finally:
+        spark.streams.removeListener(listener)
+    assert sum(n or 0 for n in updated) == spark.read.parquet(os.path.join(sf0001, "trips.parquet")).select("trip_id").distinct().count()
+
+
 def test_no_emitted_window_changes_in_a_feed_without_order(spark, sf0001, folder):
     files, src = chunk_files(sf0001, "trips", None, parts=3)
     arrive(files[::-1][:2], src)

@@ -176,3 +176,12 @@ def test_term_count_stream_restart(spark, odd, folder):
     total = sum(v for (h, _), v in lines.items() if h == "veracity")
     for k, p in priors.items():
         assert abs(lines.get(k, 0) / total - p) < 1e-12
+
+
+def test_term_counts_need_no_call_for_each_review(spark, sf0001, folder, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("a Python call for each review")
+
+    monkeypatch.setattr("pyspark.sql.GroupedData.applyInPandasWithState", refuse)
+    SR.term_count_stream(spark, os.path.join(sf0001, "reviews.parquet"), os.path.join(sf0001, "review_labels.parquet"), folder)
+    assert rows(SR.live_term_counts(spark, folder)) == rows(RP.term_counts(spark, sf0001))

@@ -1,6 +1,7 @@
 """Review jobs: reference SQL, the hand-made training set, and file round trips."""
 
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -263,3 +264,13 @@ def test_topics_fit_held_out_reviews_better_than_word_shares(spark, sf001):
     gain = (held.join(words, "token").join(mixtures, "review_id").join(tokens, "token")
             .agg(F.sum(F.col("n") * (F.log2(chance) - F.log2(F.col("u") / total))) / F.sum("n")).first()[0])
     assert gain >= 0.1
+
+
+def test_topic_rounds_write_little(spark, sf001):
+    counts = P._word_counts(P.review_current(spark, sf001)).persist()
+    root = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    written = lambda: sum(os.path.getsize(f"{d}/{f}") for d, _, files in os.walk(root) for f in files)
+    before = written()
+    topics.fit_topics(counts, "review_id", rounds=4)
+    # Less than the table of word counts with a share for each topic, which has about 60 bytes a row.
+    assert written() - before < 4 * 20 * counts.count()

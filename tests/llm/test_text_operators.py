@@ -352,6 +352,14 @@ def test_all_lines_of_a_band_are_compared(spark):
     assert cut == {2 * i + 1 for i in range(60)}
 
 
+def test_unrelated_lines_of_common_words_share_few_marks(spark):
+    """Short lines that all hold the same common phrase, each in its own surroundings."""
+    rows = [(i, " ".join(words(3, 3000 + i) + ["of", "the"] + words(3, 6000 + i)), "a", "") for i in range(300)]
+    marked = fuzzy_lines._marked(fuzzy_lines._lines(spark.createDataFrame(rows, DOCS)), 20)
+    common = marked.select("key", F.explode("by_char").alias("mark")).groupBy("mark").count().filter("count > 60").count()
+    assert common == 0
+
+
 def test_short_lines_and_lines_without_spaces_are_cut_when_equal(spark):
     rows = [(1, "ok\n\n春眠不覚暁処処聞啼鳥", "a", ""), (2, "new\n\nOK \n春眠不覚暁処処聞啼鳥", "a", ""), (3, "ok then", "a", "")]
     got = {r.doc_id: r.text for r in fuzzy_lines.without_repeats(spark.createDataFrame(rows, DOCS)).collect()}

@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 from quarry.llm import (fuzzy_lines, line_frequency, mixing, near_copies, packing, passages, quality_model, token_files,
                         tokens, url_filter, vector_search)
 from quarry.llm.components import connected
+from quarry.session import shared_root
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, source string, spans string"
@@ -262,6 +263,15 @@ def test_exact_passage_is_found_between_documents_that_hold_its_phrases_elsewher
     assert found == {(50, 51), (51, 50)}
 
 
+def test_shared_passages_write_little_beside_their_texts(spark):
+    passage = words(20_000, 9)
+    rows = [(i, " ".join(words(100, i) + passage), "a", "") for i in range(8)]
+    written = lambda: sum(os.path.getsize(os.path.join(at, f)) for at, _, files in os.walk(shared_root(spark).removeprefix("file:")) for f in files)
+    before = written()
+    assert passages.shared_passages(spark.createDataFrame(rows, DOCS)).select("doc_id").distinct().count() == 8
+    assert written() - before < 3 * sum(len(r[1]) for r in rows)
+
+
 def test_compact_windows_cover_each_passage_once():
     values = np.random.default_rng(3).permutation(300).astype(np.uint64)
     centre, first, last = passages.compact_windows(values, 20)

@@ -5,10 +5,11 @@ grouping columns (a chunk, a store).  Level k carries one row per basket and
 frequent k-itemset it contains, together with the basket's frequent items
 that sort after the itemset's last item.  Level k+1 extends each row by one
 of those items, counts the extensions with a map-side-combined aggregate,
-keeps the frequent ones and carries their rows forward.  No basket ever
-enumerates subsets that contain an infrequent part, no row pairs two
-baskets, and each level ends in a checkpoint on the shared folder so that
-lineage stays one level deep.
+keeps the frequent ones and carries their rows forward.  Rows name their
+itemset by a number, so counting and joining never handle item lists.  No
+basket ever enumerates subsets that contain an infrequent part, no row pairs
+two baskets, and each level is written to the shared folder so that lineage
+stays one level deep.
 
 Two-pass SON (Savasere, Omiecinski and Navathe, 1995) runs the same loop
 twice: once per chunk with a chunk-scaled threshold, then once globally,
@@ -18,25 +19,28 @@ restricted to the union of the chunks' itemsets, to count them exactly.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.baskets import with_chunk
-from quarry.session import checkpointed
+from quarry.session import checkpointed, stored
 
 # Relative slack on chunk thresholds, so that chunking can never lose an
 # itemset that is frequent overall to floating-point rounding.
 CHUNK_SLACK = 1e-9
 
 
-def _threshold_filter(counts: DataFrame, groups: Sequence[str], min_count) -> DataFrame:
-    if isinstance(min_count, DataFrame):
-        if not groups:
-            raise ValueError("a threshold table needs grouping columns; pass a number instead")
-        return (counts.join(min_count, list(groups))
-                .filter(F.col("freq") >= F.col("min_count")).drop("min_count"))
-    return counts.filter(F.col("freq") >= F.lit(float(min_count)))
+#: Most itemsets of a level that are sent to every task; more are joined by a shuffle.
+SENT_ITEMSETS = 200_000
+
+
+def _numbered(level: DataFrame) -> tuple[DataFrame, int]:
+    """``level`` written down with a number ``node`` for each itemset, and how many there are."""
+    level = checkpointed(level.withColumn("node", F.monotonically_increasing_id()))
+    size = level.count()
+    return (F.broadcast(level) if size <= SENT_ITEMSETS else level), size
 
 
 def mine(baskets: DataFrame, min_count, groups: Sequence[str] = (),
@@ -53,65 +57,58 @@ def mine(baskets: DataFrame, min_count, groups: Sequence[str] = (),
     counted itemset it contains (the containment join).
     """
     groups = list(groups)
-    spark = baskets.sparkSession
+    by_group = isinstance(min_count, DataFrame)
+    if by_group and not groups:
+        raise ValueError("a threshold table needs grouping columns; pass a number instead")
+    bound = ["min_count"] if by_group else []
+    enough = F.lit(True) if candidates is not None else F.col("freq") >= (F.col("min_count") if by_group else F.lit(float(min_count)))
+
     occ = baskets.select(*groups, "basket_id", F.explode("items").alias("item"))
     counts = occ.groupBy(*groups, "item").agg(F.count(F.lit(1)).alias("freq"))
     if candidates is not None:
         singles = candidates.filter(F.size("items") == 1).select(F.col("items")[0].alias("item"))
-        level = counts.join(singles, "item", "left_semi")
-    else:
-        level = _threshold_filter(counts, groups, min_count)
-    level = level.persist()
-    if level.count() == 0:
-        empty = level.select(*groups, F.array("item").alias("items"), "freq")
-        return empty, (empty.select(*groups, F.lit(None).cast("long").alias("basket_id"), "items")
-                       if keep_rows else None)
+        counts = counts.join(singles, "item", "left_semi")
+    elif by_group:
+        counts = counts.join(min_count, groups)
+    level, n = _numbered(counts.filter(enough).select(*groups, *bound, "item", F.array("item").alias("items"), "freq"))
+    found = [level.select(*groups, "items", "freq")]
+    named = lambda rows, level: rows.select("basket_id", "node").join(level, "node").select(*groups, "basket_id", "items")
+    if not n:
+        return found[0], (found[0].select(*groups, F.lit(None).cast("long").alias("basket_id"), "items") if keep_rows else None)
 
     # Each basket reduced to its frequent items, sorted: the only items any
     # larger frequent itemset can use.
-    projected = (occ.join(level.select(*groups, "item"), [*groups, "item"], "left_semi")
-                 .groupBy(*groups, "basket_id")
-                 .agg(F.array_sort(F.collect_list("item")).alias("fitems")))
-    rows = checkpointed(
-        projected.select(*groups, "basket_id", "fitems", F.posexplode("fitems").alias("p", "item"))
-        .select(*groups, "basket_id", F.array("item").alias("items"),
-                F.slice("fitems", F.col("p") + 2, F.size("fitems")).alias("rest")))
-    found = [level.select(*groups, F.array("item").alias("items"), "freq")]
-    occurrences = [rows.select(*groups, "basket_id", "items")] if keep_rows else []
+    rows = stored(occ.join(level.select(*groups, "item", "node"), [*groups, "item"])
+                  .groupBy(*groups, "basket_id").agg(F.array_sort(F.collect_list(F.struct("item", "node"))).alias("held"))
+                  .select("basket_id", F.col("held.item").alias("all"), F.posexplode("held").alias("p", "one"))
+                  .select("basket_id", "one.node", F.slice("all", F.col("p") + 2, F.size("all")).alias("rest")))
+    occurrences = [named(rows, level)]
 
     size = 1
     while max_size is None or size < max_size:
         size += 1
-        ext = (rows.filter(F.size("rest") > 0)
-               .select(*groups, "basket_id", "items", "rest", F.posexplode("rest").alias("p", "item"))
-               .select(*groups, "basket_id",
-                       F.concat("items", F.array("item")).alias("items"),
-                       F.slice("rest", F.col("p") + 2, F.size("rest")).alias("rest")))
-        counts = ext.groupBy(*groups, "items").agg(F.count(F.lit(1)).alias("freq"))
+        ext = (rows.filter(F.size("rest") > 0).select("basket_id", F.col("node").alias("parent"), "rest", F.posexplode("rest").alias("p", "item"))
+               .select("basket_id", "parent", "item", F.slice("rest", F.col("p") + 2, F.size("rest")).alias("rest")))
+        parents = level.select(*groups, *bound, F.col("node").alias("parent"), F.col("items").alias("start"))
         if candidates is not None:
-            wanted = candidates.filter(F.size("items") == size)
-            level = counts.join(wanted, "items", "left_semi")
+            # What may follow is known, so the rows are extended first and counted once they are few.
+            wanted = (candidates.filter(F.size("items") == size)
+                      .select("items", F.slice("items", 1, size - 1).alias("start"), F.col("items")[size - 1].alias("item")))
+            level, n = _numbered(parents.join(wanted, "start").drop("start"))
         else:
-            level = _threshold_filter(counts, groups, min_count)
-        # Levels are small (one row per frequent itemset); persisting them is
-        # enough because each is derived from the checkpointed rows below.
-        level = level.persist()
-        if level.count() == 0:
+            counts = ext.groupBy("parent", "item").agg(F.count(F.lit(1)).alias("freq"))
+            counts = counts if by_group else counts.filter(enough)
+            level, n = _numbered(counts.join(parents, "parent").filter(enough)
+                                 .select(*groups, *bound, "parent", "item", F.concat("start", F.array("item")).alias("items"), "freq"))
+        if not n:
             break
-        found.append(level)
-        rows = checkpointed(ext.join(level.select(*groups, "items"), [*groups, "items"], "left_semi"))
-        if keep_rows:
-            occurrences.append(rows.select(*groups, "basket_id", "items"))
-
-    itemsets = found[0]
-    for extra in found[1:]:
-        itemsets = itemsets.unionByName(extra)
-    occ_rows = None
-    if keep_rows:
-        occ_rows = occurrences[0]
-        for extra in occurrences[1:]:
-            occ_rows = occ_rows.unionByName(extra)
-    return itemsets, occ_rows
+        rows = stored(ext.join(level.select("parent", "item", "node"), ["parent", "item"]).select("basket_id", "node", "rest"))
+        counted = level
+        if candidates is not None:
+            counted = rows.groupBy("node").agg(F.count(F.lit(1)).alias("freq")).join(level, "node")
+        found.append(counted.select(*groups, "items", "freq"))
+        occurrences.append(named(rows, level))
+    return reduce(DataFrame.unionByName, found), reduce(DataFrame.unionByName, occurrences) if keep_rows else None
 
 
 def support_threshold(n: int, s: float) -> float:

@@ -1,5 +1,6 @@
 """Basket jobs: SQL checks, brute-force mining checks and small hand-made cases."""
 
+import os
 from itertools import combinations
 
 import pytest
@@ -224,3 +225,14 @@ def test_linked_groups(spark):
     found = {r["node"]: r["first"] for r in linked_groups(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {**{i: 0 for i in range(41)}, 100: 0, 200: 200, 201: 200, 300: 300, **{i: 500 for i in range(500, 700)}}
     assert linked_groups(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_mining_writes_few_bytes_for_each_itemset_of_a_basket(spark):
+    # Made-up baskets: each of the 255 itemsets of eight products is frequent.
+    baskets = spark.range(2000).select(F.col("id").alias("basket_id"), F.expr("sequence(10000000001, 10000000008)").alias("items"))
+    root = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    written = lambda: sum(os.path.getsize(f"{d}/{f}") for d, _, files in os.walk(root) for f in files)
+    before = written()
+    itemsets, rows = I.mine(baskets, 100, keep_rows=True)
+    assert itemsets.count() == 255 and rows.distinct().count() == 255 * 2000
+    assert written() - before < 10 * 255 * 2000

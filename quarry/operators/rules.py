@@ -10,6 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import checkpointed
+
+#: Baskets whose suggestions one task ranks at once.
+BASKETS_PER_TASK = 20_000
+#: Most antecedents that are sent to every task; more are joined by a shuffle.
+SENT_RULES = 100_000
+
 
 def association_rules(itemsets: DataFrame, n: int, min_confidence: float = 0.0) -> DataFrame:
     """``antecedent, consequent, freq, confidence, lift`` for every split of a frequent itemset in two.
@@ -43,16 +50,20 @@ def recommend(baskets: DataFrame, rules: DataFrame, k: int = 5) -> DataFrame:
     largest confidence among the rules that apply to the basket; equal scores go
     to the smaller item.  Rules are indexed by the item of their antecedent that
     the fewest antecedents hold, so a basket meets only rules it shares that item with, and
-    the antecedent is then checked in full.
+    the antecedent is then checked in full.  A task ranks the suggestions of about
+    ``BASKETS_PER_TASK`` baskets, however many there are.
     """
+    parts = max(int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-baskets.count() // BASKETS_PER_TASK))
     single = rules.filter(F.size("consequent") == 1)
     suggested = single.groupBy("antecedent").agg(F.collect_list(F.struct(F.col("consequent")[0].alias("item"), "confidence")).alias("suggested"))
     held = suggested.select("antecedent", F.explode("antecedent").alias("key"))
     rarity = held.groupBy("key").agg(F.count("*").alias("uses"))
     keys = held.join(rarity, "key").groupBy("antecedent").agg(F.min_by("key", F.struct("uses", "key")).alias("key"))
-    index = suggested.join(keys, "antecedent")
+    index = checkpointed(suggested.join(keys, "antecedent"))
+    if index.count() <= SENT_RULES:
+        index = F.broadcast(index)
 
-    applying = (baskets.select("basket_id", "items", F.explode("items").alias("key")).join(index, "key")
+    applying = (baskets.repartition(parts, "basket_id").select("basket_id", "items", F.explode("items").alias("key")).join(index, "key")
                 .filter(F.size(F.array_except("antecedent", "items")) == 0)
                 .select("basket_id", "items", F.inline("suggested"))
                 .filter(~F.array_contains("items", F.col("item"))))

@@ -236,3 +236,12 @@ def test_mining_writes_few_bytes_for_each_itemset_of_a_basket(spark):
     itemsets, rows = I.mine(baskets, 100, keep_rows=True)
     assert itemsets.count() == 255 and rows.distinct().count() == 255 * 2000
     assert written() - before < 10 * 255 * 2000
+
+
+def test_recommendation_tasks_hold_a_bounded_number_of_baskets(spark, monkeypatch):
+    monkeypatch.setattr(R, "BASKETS_PER_TASK", 10)
+    # Made-up baskets: products 1 and 2 are often bought together.
+    df = small_df(spark, [[1, 2], [1], [2, 3], [1, 2, 3]] * 100)
+    found = R.recommend(df, R.association_rules(I.apriori(df, 0.1), 400))
+    assert found.rdd.getNumPartitions() >= 40
+    assert found.groupBy("basket_id").count().count() == 300

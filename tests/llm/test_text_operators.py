@@ -263,6 +263,17 @@ def test_exact_passage_is_found_between_documents_that_hold_its_phrases_elsewher
     assert found == {(50, 51), (51, 50)}
 
 
+def test_near_passage_is_found_between_documents_that_hold_its_phrases_elsewhere(spark):
+    passage = words(60, 9)
+    changed = passage[:30] + ["other"] + passage[31:]
+    rows = [(i, " ".join(words(100, i) + p + words(100, 500 + i)), "a", "") for i, p in ((50, passage), (51, changed))]
+    for i in (*range(12), *range(90, 102)):
+        phrases = [words(60, 10_000 + 100 * i + at) + passage[at: at + 20] for at in range(0, 41, 10)]
+        rows.append((i, " ".join(sum(phrases, []) + words(60, 900 + i)), "a", ""))
+    found = {(r.doc_id, r.other_id) for r in passages.shared_passages(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == {(50, 51), (51, 50)}
+
+
 def test_shared_passages_write_little_beside_their_texts(spark):
     passage = words(20_000, 9)
     rows = [(i, " ".join(words(100, i) + passage), "a", "") for i in range(8)]
@@ -272,6 +283,21 @@ def test_shared_passages_write_little_beside_their_texts(spark):
     assert written() - before < 3 * sum(len(r[1]) for r in rows)
 
 
+def test_every_near_stretch_is_found():
+    pick, least, near = random.Random(5), 20, 0
+    alike = lambda a, b: 100 * len(a & b) >= 80 * len(a | b)
+    for _ in range(30):
+        one = [pick.randrange(10**6) for _ in range(pick.randint(24, 34))]
+        other = [pick.randrange(10**6) for _ in range(5)] + list(one)
+        for at in pick.sample(range(5, len(other)), pick.randint(1, 9)):
+            other[at] = pick.randrange(10**6)
+        parts = lambda x: [set(x[a:b]) for a in range(len(x)) for b in range(a + least, len(x) + 1)]
+        expected = any(alike(a, b) for a in parts(one) for b in parts(other))
+        assert bool(passages.alike_stretches(np.array(one), np.array(other), 5, least, 80)) == expected
+        near += expected
+    assert 5 < near < 30
+
+
 def test_compact_windows_cover_each_passage_once():
     values = np.random.default_rng(3).permutation(300).astype(np.uint64)
     centre, first, last = passages.compact_windows(values, 20)
